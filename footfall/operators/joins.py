@@ -1,0 +1,26 @@
+"""Joins to dimension tables.
+
+A dimension is broadcast only when its size is known to be bounded: the date
+and time dimensions and the weather code list are fixed, and any other table
+is broadcast only after its row count has been checked against a limit. Past
+the limit the join is left to the planner (a sort-merge join, which adaptive
+execution may still turn into a broadcast once it has seen the real size).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast after a size check (rows).
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """`broadcast(df)` if df has at most `limit` rows, else df unchanged.
+
+    The check is a count limited to limit + 1 rows, so it stops early on a
+    large table.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
