@@ -49,6 +49,7 @@ TABLES = {
     "fact_rejects": (schemas.STORED_REJECTS, "poll_date"),
     "fact_footfall": (schemas.FACT, "date_dim_id"),
     "reading_history": (schemas.STORED_HISTORY, "poll_date"),
+    "fact_footfall_rebuilt": (schemas.FACT, "date_dim_id"),
 }
 
 INIT_TABLES = ["d_date", "d_time", "d_device", "d_weather", "fact_footfall", "staged_readings", "reading_history"]
@@ -138,7 +139,7 @@ class Warehouse:
         self._write(build_time_dimension(self.spark), "d_time", "overwrite")
         self._write(d_device, "d_device", "overwrite")
         for name in TABLES:
-            if name not in ("d_date", "d_time", "d_device"):
+            if name not in ("d_date", "d_time", "d_device", "fact_footfall_rebuilt"):
                 self._write(self._empty(name), name, "overwrite")
         return self.counts(INIT_TABLES)
 
@@ -212,6 +213,17 @@ class Warehouse:
         done("clear_staging")
         return self.counts(REFRESH_TABLES)
 
+    def replace_facts(self, rebuilt: DataFrame) -> DataFrame:
+        """Replace the fact table with `rebuilt`, only once the rebuild has been written in full.
+
+        The rebuilt rows are first written to their own table; a failure there
+        leaves the fact table as it was. The fact table is then overwritten from
+        that written copy, not from the (longer) rebuild plan.
+        """
+        self._write(rebuilt, "fact_footfall_rebuilt", "overwrite")
+        self._write(self.read("fact_footfall_rebuilt"), "fact_footfall", "overwrite")
+        return self.facts()
+
     def load(self, landing: Landing, stop_after: str | None = None) -> DataFrame:
         """Stage and refresh one batch of polls; returns table counts."""
         self.stage(landing)
