@@ -4,10 +4,10 @@
    object and the weather description.
 2. `enrich_readings`: every delivered record tagged with the weather of the
    poll that delivered it (not of the reading's own time).
-3. `classify_readings`: typed values and the first reject reason that applies.
-4. `mark_duplicates`: within a poll, the first valid record per node id and
-   time value wins; later ones are rejected as duplicates.
-5. `staged_readings` / `staging_rejects`: the two outcomes.
+3. `check_readings`: typed values and the first reject reason that applies;
+   within a poll, the first valid record per node id and time value wins and
+   later ones are rejected as duplicates.
+4. `staged_readings` / `staging_rejects`: the two outcomes.
 
 Validation comes before deduplication, so a broken record never claims a key.
 """
@@ -84,32 +84,71 @@ def _bad_measure(text: F.Column) -> F.Column:
     return text.isNotNull() & number_value(text).isNull()
 
 
-def classify_readings(enriched: DataFrame) -> DataFrame:
-    """Typed values plus `reject_reason`, the first check that fails (NULL if none).
+def type_records(records: DataFrame) -> DataFrame:
+    """Typed values of the record fields, and whether the record alone passes the checks.
 
-    Adds: iso_ts, time_value, counter_value (rounded), ltr_value, rtl_value,
-    temperature_value, windspeed_value, weather_code_value.
+    Adds iso_ts, time_value, counter_value (rounded), ltr_value, rtl_value (0
+    when absent) and record_ok. A record is ok when its time parses, its
+    numbers are numbers that fit, and node id and name are present; the
+    poll's weather is checked separately.
     """
     c = F.col
-    typed = enriched.select(
+    ltr = F.coalesce(c("ltr"), F.lit("0"))
+    rtl = F.coalesce(c("rtl"), F.lit("0"))
+    counter_rounded = round_half_away(number_value(c("counter")))
+    typed = records.select(
         "*",
         parse_reading_time(c("iso_time")).alias("iso_ts"),
         integer_value(c("time"), "bigint").alias("time_value"),
-        round_half_away(number_value(c("counter"))).alias("counter_rounded"),
-        number_value(c("ltr")).alias("ltr_value"),
-        number_value(c("rtl")).alias("rtl_value"),
+        F.when(fits_int(counter_rounded), counter_rounded.cast("int")).alias("counter_value"),
+        number_value(ltr).alias("ltr_value"),
+        number_value(rtl).alias("rtl_value"),
+        (c("time").isNull() | integer_value(c("time"), "bigint").isNull()
+         | _bad_count(c("counter")) | _bad_count(ltr) | _bad_count(rtl)).alias("record_bad_number"),
+    )
+    ok = c("iso_ts").isNotNull() & ~c("record_bad_number") & c("nodeid").isNotNull() & c("name").isNotNull()
+    return typed.withColumn("record_ok", ok)
+
+
+def first_positions(typed: DataFrame) -> DataFrame:
+    """The first position per (poll, node id, time value) among records that pass their own checks.
+
+    Whether a record passes every earlier check depends on its poll's weather
+    too, but a poll with unusable weather rejects all of its records, so
+    within a poll that can stage anything this is the first valid record.
+    The aggregate combines on the map side, so a key repeated many times costs
+    one row per task before the shuffle.
+    """
+    return (
+        typed.filter(F.col("record_ok"))
+        .groupBy("poll_id", "nodeid", "time_value")
+        .agg(F.min("pos").alias("first_pos"))
+    )
+
+
+def check_readings(landing: Landing, context: DataFrame | None = None) -> DataFrame:
+    """Every delivered record with typed values, its poll's weather and its staging reject reason.
+
+    The duplicate test is joined back from `first_positions` on the records
+    alone, then the poll context is joined once; adaptive execution splits a
+    skewed join partition (a hot poll or key) across tasks.
+    """
+    c = F.col
+    context = poll_context(landing) if context is None else context
+    typed = type_records(landing.records())
+    firsts = first_positions(typed)
+    keyed = typed.join(firsts, ["poll_id", "nodeid", "time_value"], "left")
+    joined = keyed.join(context, "poll_id", "left")
+    typed_weather = joined.select(
+        "*",
         number_value(c("temperature")).alias("temperature_value"),
         number_value(c("windspeed")).alias("windspeed_value"),
         F.when(is_integer_text(c("weathercode")), F.trim(c("weathercode")).try_cast("smallint")).alias(
             "weather_code_value"
         ),
     )
-    bad_number = (
-        c("time_value").isNull()
-        | _bad_count(c("counter"))
-        | _bad_count(c("ltr"))
-        | _bad_count(c("rtl"))
-        | _bad_measure(c("temperature"))
+    weather_bad_number = (
+        _bad_measure(c("temperature"))
         | _bad_measure(c("windspeed"))
         | (c("weathercode").isNotNull() & c("weather_code_value").isNull())
     )
@@ -121,39 +160,14 @@ def classify_readings(enriched: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(c("iso_ts").isNull(), BAD_TIMESTAMP)
-        .when(bad_number, BAD_NUMBER)
+        .when(c("record_bad_number") | weather_bad_number, BAD_NUMBER)
         .when(c("nodeid").isNull() | c("name").isNull(), MISSING_REQUIRED)
         .when(no_weather, NO_WEATHER)
+        .when(c("pos") != c("first_pos"), DUPLICATE_IN_POLL)
     )
-    return typed.withColumn("reject_reason", reason).withColumn(
-        "counter_value", F.when(fits_int(c("counter_rounded")), c("counter_rounded").cast("int"))
-    ).drop("counter_rounded")
-
-
-def mark_duplicates(classified: DataFrame) -> DataFrame:
-    """Reject as duplicate_in_poll every valid record after the first per (poll, node id, time value).
-
-    The first position per key is found with an aggregate (pre-aggregated on
-    the map side, so a key repeated millions of times costs one row per task)
-    and joined back; adaptive execution splits a skewed join partition.
-    """
-    key = ["poll_id", "nodeid", "time_value"]
-    firsts = (
-        classified.filter(F.col("reject_reason").isNull())
-        .groupBy(*key)
-        .agg(F.min("pos").alias("_first_pos"))
-    )
-    marked = classified.join(firsts, key, "left")
-    reason = F.coalesce(
-        F.col("reject_reason"),
-        F.when(F.col("pos") != F.col("_first_pos"), F.lit(DUPLICATE_IN_POLL)),
-    )
-    return marked.withColumn("reject_reason", reason).drop("_first_pos")
-
-
-def check_readings(landing: Landing) -> DataFrame:
-    """Every delivered record, enriched, typed and with its final staging reject reason."""
-    return mark_duplicates(classify_readings(enrich_readings(landing)))
+    return typed_weather.withColumn(
+        "weather_desc", F.coalesce(c("weather_desc"), F.lit(UNDEFINED_WEATHER))
+    ).withColumn("reject_reason", reason)
 
 
 def staged_readings(checked: DataFrame) -> DataFrame:

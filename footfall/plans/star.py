@@ -24,6 +24,7 @@ from footfall.operators.dimensions import (
     build_time_dimension,
 )
 from footfall.plans.warehouse import Warehouse
+from footfall.session import checkpoint_dir
 from footfall.sources.landing import Landing
 
 
@@ -62,7 +63,11 @@ class DerivedStar:
 
     @cached_property
     def checked(self) -> DataFrame:
-        return readings.check_readings(self.landing)
+        """Every delivered record with its reject reason, computed once and kept in the
+        checkpoint folder, since the weather numbering, the facts and the history all
+        start from it."""
+        checkpoint_dir(self.spark)
+        return readings.check_readings(self.landing).checkpoint(eager=True)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -136,11 +141,11 @@ class StoredStar:
 
     @property
     def staging_rejects(self) -> DataFrame:
-        return self.warehouse.read("staging_rejects")
+        return self.warehouse.read("staging_rejects").drop("poll_month")
 
     @property
     def fact_rejects(self) -> DataFrame:
-        return self.warehouse.read("fact_rejects")
+        return self.warehouse.read("fact_rejects").drop("poll_month")
 
 
 def poll_date_of(df: DataFrame) -> F.Column:

@@ -4,15 +4,17 @@ Layout below the warehouse folder, one folder per table:
 
     d_date, d_time, d_device, d_weather          dimensions
     staged_readings                               the batch being loaded
-    staging_rejects    (partitioned by poll_date) records that could not be staged
-    fact_footfall_stage                           keys of the staged readings
-    fact_rejects       (partitioned by poll_date) staged readings that cannot be facts
+    staging_rejects    (partitioned by poll_month) records that could not be staged
+    fact_footfall_stage                            keys of the staged readings
+    fact_rejects       (partitioned by poll_month) staged readings that cannot be facts
     fact_footfall      (partitioned by date_dim_id)
     reading_history    (partitioned by poll_date)
 
 A load is `stage` then `refresh`. Every step appends only rows it does not
 find already written (anti-joins on the table's key, limited to the partitions
-the batch touches), so a load stopped after any step can simply be run again,
+the batch touches and to the batch's range of poll ids, which Parquet
+statistics turn into skipped row groups, since poll ids grow with time), so a
+load stopped after any step can simply be run again,
 and a batch loaded twice changes nothing. Weather members are written before
 the facts that point at them. Parquet enforces no key, so there must be one
 writer at a time.
@@ -21,6 +23,7 @@ writer at a time.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +47,9 @@ TABLES = {
     "d_device": (schemas.D_DEVICE, None),
     "d_weather": (schemas.D_WEATHER, None),
     "staged_readings": (schemas.STAGED_READINGS, None),
-    "staging_rejects": (schemas.STORED_REJECTS, "poll_date"),
+    "staging_rejects": (schemas.STORED_REJECTS, "poll_month"),
     "fact_footfall_stage": (schemas.FACT_STAGE, None),
-    "fact_rejects": (schemas.STORED_REJECTS, "poll_date"),
+    "fact_rejects": (schemas.STORED_REJECTS, "poll_month"),
     "fact_footfall": (schemas.FACT, "date_dim_id"),
     "reading_history": (schemas.STORED_HISTORY, "poll_date"),
     "fact_footfall_rebuilt": (schemas.FACT, "date_dim_id"),
@@ -72,6 +75,22 @@ class StopAfter(Exception):
     """Raised by a load asked to stop after a given step (for recovery drills)."""
 
 
+def _month(date_col: F.Column) -> F.Column:
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
+def _poll_range(df: DataFrame) -> tuple[int, int] | None:
+    """Smallest and largest poll_id of a batch (one aggregate row)."""
+    lo, hi = df.agg(F.min("poll_id"), F.max("poll_id")).head()
+    return None if lo is None else (int(lo), int(hi))
+
+
+def _in_range(df: DataFrame, poll_range: tuple[int, int] | None) -> DataFrame:
+    if poll_range is None:
+        return df.limit(0)
+    return df.filter(F.col("poll_id").between(*poll_range))
+
+
 def _values(df: DataFrame, column: str, limit: int = PRUNE_LIMIT) -> list | None:
     """Distinct values of a low-cardinality column (dates), or None past `limit`."""
     rows = df.select(column).distinct().limit(limit + 1).collect()
@@ -110,8 +129,10 @@ class Warehouse:
         return self.read(name).count()
 
     def counts(self, names: list[str]) -> DataFrame:
-        rows = [(n, self.count(n)) for n in names]
-        return self.spark.createDataFrame(rows, schemas.TABLE_COUNTS)
+        """(table_name, n_rows) per table, as one lazy plan (a union of counts)."""
+        parts = [self.read(n).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(n).alias("table_name"), "n_rows") for n in names]
+        return reduce(DataFrame.unionByName, parts)
 
     # -- writing ---------------------------------------------------------------
 
@@ -157,14 +178,17 @@ class Warehouse:
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dates = _values(checked, "poll_date")
+            months = None if dates is None else sorted({d.year * 100 + d.month for d in dates})
+            polls = _poll_range(checked)
             seen = (
-                self._keys_in("reading_history", "poll_date", dates).select("poll_id", "pos")
-                .unionByName(self._keys_in("staging_rejects", "poll_date", dates).select("poll_id", "pos"))
+                _in_range(self._keys_in("reading_history", "poll_date", dates), polls).select("poll_id", "pos")
+                .unionByName(_in_range(self._keys_in("staging_rejects", "poll_month", months), polls)
+                             .select("poll_id", "pos"))
                 .unionByName(self.read("staged_readings").select("poll_id", "pos"))
             )
             fresh = checked.join(seen, ["poll_id", "pos"], "left_anti")
-            self._write(readings.staging_rejects(fresh).withColumn("poll_date", F.to_date("polled_at")),
-                        "staging_rejects", "append")
+            rejects = readings.staging_rejects(fresh).withColumn("poll_date", F.to_date("polled_at"))
+            self._write(rejects.withColumn("poll_month", _month(F.col("poll_date"))), "staging_rejects", "append")
             self._write(readings.staged_readings(fresh), "staged_readings", "append")
         finally:
             checked.unpersist()
@@ -190,11 +214,14 @@ class Warehouse:
         done("fact_stage")
 
         stage = self.read("fact_footfall_stage")
-        polls = staged.select("poll_id", F.to_date("polled_at").alias("poll_date")).dropDuplicates(["poll_id"])
+        polls = staged.select("poll_id", F.to_date("polled_at").alias("poll_date")).distinct()
         poll_dates = _values(polls, "poll_date")
-        rejects = star.fact_rejects(stage).join(polls, "poll_id")
-        stored = self._keys_in("fact_rejects", "poll_date", poll_dates).select("poll_id", "pos")
-        self._write(rejects.join(stored, ["poll_id", "pos"], "left_anti"), "fact_rejects", "append")
+        poll_months = None if poll_dates is None else sorted({d.year * 100 + d.month for d in poll_dates})
+        poll_range = _poll_range(polls)
+        rejects = star.fact_rejects(stage).join(polls, "poll_id").withColumn("poll_month", _month(F.col("poll_date")))
+        stored = _in_range(self._keys_in("fact_rejects", "poll_month", poll_months), poll_range)
+        self._write(rejects.join(stored.select("poll_id", "pos"), ["poll_id", "pos"], "left_anti"),
+                    "fact_rejects", "append")
         done("fact_rejects")
 
         candidates = star.fact_candidates(stage)
@@ -204,7 +231,7 @@ class Warehouse:
         done("facts")
 
         history = self.read("reading_history")
-        existing = history.filter(F.col("poll_date").isin(poll_dates)) if poll_dates is not None else history
+        existing = _in_range(self._keys_in("reading_history", "poll_date", poll_dates), poll_range)
         rows = star.new_history(staged, existing, max_key(history, "id"))
         self._write(rows.withColumn("poll_date", F.to_date("polled_at")), "reading_history", "append")
         done("history")

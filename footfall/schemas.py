@@ -51,8 +51,9 @@ ENRICHED_READINGS = _schema([
 
 REJECTS = _schema([("poll_id", L), ("pos", I), ("reject_reason", S)])
 
-# Rejects as stored: the poll date is the partition column.
-STORED_REJECTS = _schema([("poll_id", L), ("pos", I), ("reject_reason", S), ("poll_date", DT)])
+# Rejects as stored, partitioned by the poll month (yyyymm); rejects are a
+# small share of the readings, so a month per folder keeps files large.
+STORED_REJECTS = _schema([("poll_id", L), ("pos", I), ("reject_reason", S), ("poll_date", DT), ("poll_month", I)])
 
 # ---- warehouse tables -----------------------------------------------------
 

@@ -47,17 +47,20 @@ class Landing:
 
     # -- one row per key ----------------------------------------------------
 
+    # Copies are identical whole rows, so a whole-row distinct keeps one row
+    # per key; it runs as a hash aggregate with a map-side partial step.
+
     def polls(self) -> DataFrame:
         """One row per poll_id; a poll landed twice has identical rows."""
-        return self.poll_log.dropDuplicates(["poll_id"])
+        return self.poll_log.distinct()
 
     def records(self) -> DataFrame:
         """One row per (poll_id, pos) of the sensor records."""
-        return self.sensor_records.dropDuplicates(["poll_id", "pos"])
+        return self.sensor_records.distinct()
 
     def weather(self) -> DataFrame:
         """One row per poll_id of the weather responses."""
-        return self.weather_responses.dropDuplicates(["poll_id"])
+        return self.weather_responses.distinct()
 
     # -- batches --------------------------------------------------------------
 
