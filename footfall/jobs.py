@@ -228,6 +228,8 @@ direction_balance_by_device = _report(_reports.direction_balance_by_device)
 device_daily_coverage = _report(_reports.device_daily_coverage)
 silent_devices = _report(_reports.silent_devices)
 device_last_seen = _report(_reports.device_last_seen)
+peak_hour_by_device = _report(_reports.peak_hour_by_device)
+hourly_visitor_profile = _report(_models.hourly_profiles)
 temperature_visitor_correlation = _report(_models.temperature_visitor_correlation)
 weather_effect_regression = _report(_models.weather_effect_regression)
 device_profile_clustering = _report(_models.device_profile_clustering)

@@ -309,3 +309,21 @@ def device_last_seen(star) -> DataFrame:
         F.col("last.time_dim_id").alias("last_time_dim_id"),
         F.coalesce("n_active_days", F.lit(0)).cast("bigint").alias("n_active_days"),
     )
+
+
+def peak_hour_by_device(star) -> DataFrame:
+    """Each device name's busiest hour of day over all days, with its visitors and share of the day total.
+
+    The ranking runs over at most 24 rows per name (one per hour), ties broken
+    by the earlier hour.
+    """
+    facts = star.facts.withColumn("hour", (F.col("time_dim_id") / 100).cast("int"))
+    per_hour = _with_device_name(facts, star).groupBy("device_name", "hour").agg(_visitors())
+    total = F.sum("visitors").over(Window.partitionBy("device_name"))
+    ranked = per_hour.withColumn("_total", total).withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("device_name").orderBy(F.desc("visitors"), "hour"))
+    )
+    return ranked.filter(F.col("_rank") == 1).select(
+        "device_name", F.col("hour").alias("peak_hour"), "visitors",
+        F.when(F.col("_total") != 0, F.col("visitors") / F.col("_total")).alias("share_of_day"),
+    )
