@@ -17,6 +17,11 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# On a single machine or a file system with fast listing, list the day folders
+# of a partitioned table on the driver rather than with a Spark job; on object
+# stores keep Spark's default (parallel listing above 32 folders).
+LOCAL_DISK_CONF = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir; raises if the session has none."""
