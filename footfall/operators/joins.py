@@ -19,8 +19,17 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`broadcast(df)` if df has at most `limit` rows, else df unchanged.
 
-    The check is a count limited to limit + 1 rows, so it stops early on a
-    large table.
+    The check counts at most limit + 1 rows, so it stops early on a large
+    table; past the limit the planner picks the join (a sort-merge join unless
+    adaptive execution measures the side as small).
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def dimension(star, name: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """A dimension of `star`, marked for broadcast after one size check per star object."""
+    cache = star.__dict__.setdefault("_bounded_dimensions", {})
+    if name not in cache:
+        cache[name] = bounded_broadcast(getattr(star, name), limit)
+    return cache[name]

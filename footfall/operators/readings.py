@@ -27,6 +27,7 @@ from footfall.functions.numbers import (
 )
 from footfall.functions.reading_time import parse_reading_time
 from footfall.functions.weather import UNDEFINED_WEATHER, describe_weather_codes
+from footfall.operators.joins import bounded_broadcast
 from footfall.sources.landing import Landing
 
 BAD_TIMESTAMP = "bad_timestamp"
@@ -135,6 +136,9 @@ def check_readings(landing: Landing, context: DataFrame | None = None) -> DataFr
     """
     c = F.col
     context = poll_context(landing) if context is None else context
+    # The context has one row per poll; broadcast it when the count check allows,
+    # so the readings are not shuffled a second time for this join.
+    context = bounded_broadcast(context)
     typed = type_records(landing.records())
     firsts = first_positions(typed)
     keyed = typed.join(firsts, ["poll_id", "nodeid", "time_value"], "left")

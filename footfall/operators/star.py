@@ -27,6 +27,7 @@ from footfall import schemas
 from footfall.functions.calendar import date_key, time_key
 from footfall.functions.numbers import round_half_away
 from footfall.operators.dimensions import DEFAULT_CALENDAR, Calendar
+from footfall.operators.joins import bounded_broadcast
 from footfall.operators.keys import assign_surrogate_keys
 
 UNKNOWN_DEVICE = "unknown_device"
@@ -92,15 +93,15 @@ def build_fact_stage(
     the calendar; the time key is HHMM with seconds cut off; the weather key is
     the member with the reading's exact values.
     """
-    devices = d_device.select(
+    devices = bounded_broadcast(d_device.select(
         F.col("device_node_id").alias("_node"), F.col("device_dim_id")
-    )
-    members = d_weather.select(
+    ))
+    members = bounded_broadcast(d_weather.select(
         F.col("temperature").alias("_w_temperature"),
         F.col("wind_speed").alias("_w_wind_speed"),
         F.col("weather_code").alias("_w_weather_code"),
         "weather_dim_id",
-    )
+    ))
     day = F.to_date(F.col("iso_time"))
     in_calendar = day.between(F.lit(calendar.first_day), F.lit(calendar.last_day))
     keyed = (
