@@ -63,18 +63,23 @@ def enrich_readings(landing: Landing, context: DataFrame | None = None) -> DataF
     later steps.
     """
     context = poll_context(landing) if context is None else context
-    records = landing.records()
-    joined = records.join(context, "poll_id", "left")
+    records = fill_direction_counts(landing.records())
+    joined = records.join(bounded_broadcast(context), "poll_id", "left")
     return joined.select(
-        "poll_id", "pos", "nodeid", "name", "counter", "time", "iso_time",
-        F.coalesce("ltr", F.lit("0")).alias("ltr"),
-        F.coalesce("rtl", F.lit("0")).alias("rtl"),
+        "poll_id", "pos", "nodeid", "name", "counter", "time", "iso_time", "ltr", "rtl",
         "temperature", "windspeed", "weathercode",
         F.coalesce("weather_desc", F.lit(UNDEFINED_WEATHER)).alias("weather_desc"),
         "polled_at", "landed_at", "has_weather",
     )
 
 
+def fill_direction_counts(df: DataFrame) -> DataFrame:
+    """Missing ltr and rtl become '0' (text, as the counts are still text here)."""
+    return df.withColumn("ltr", F.coalesce(F.col("ltr"), F.lit("0"))).withColumn(
+        "rtl", F.coalesce(F.col("rtl"), F.lit("0"))
+    )
+
+
 def _bad_count(text: F.Column) -> F.Column:
     """A present count that is not a number, or whose rounded value is no 32-bit integer."""
     value = number_value(text)
@@ -94,8 +99,8 @@ def type_records(records: DataFrame) -> DataFrame:
     poll's weather is checked separately.
     """
     c = F.col
-    ltr = F.coalesce(c("ltr"), F.lit("0"))
-    rtl = F.coalesce(c("rtl"), F.lit("0"))
+    records = fill_direction_counts(records)
+    ltr, rtl = c("ltr"), c("rtl")
     counter_rounded = round_half_away(number_value(c("counter")))
     typed = records.select(
         "*",

@@ -80,39 +80,56 @@ def new_weather_members(staged: DataFrame, d_weather: DataFrame, last_id: int) -
     )
 
 
-def build_fact_stage(
-    staged: DataFrame,
-    d_device: DataFrame,
-    d_weather: DataFrame,
-    calendar: Calendar = DEFAULT_CALENDAR,
-    carry: tuple[str, ...] = ("landed_at",),
-) -> DataFrame:
-    """Every staged reading with its four keys and unrounded measures, plus the `carry` columns.
+def lookup_device_key(staged: DataFrame, d_device: DataFrame) -> DataFrame:
+    """Add device_dim_id: the device whose node id equals `nodeid` exactly; NULL if none.
 
-    The device matches on the exact node id; the date key is set only inside
-    the calendar; the time key is HHMM with seconds cut off; the weather key is
-    the member with the reading's exact values.
+    The register refuses repeated node ids, so the join cannot repeat a reading.
     """
-    devices = bounded_broadcast(d_device.select(
-        F.col("device_node_id").alias("_node"), F.col("device_dim_id")
-    ))
+    devices = bounded_broadcast(d_device.select(F.col("device_node_id").alias("_node"), "device_dim_id"))
+    return staged.join(devices, F.col("nodeid") == F.col("_node"), "left").drop("_node")
+
+
+def lookup_date_key(staged: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Add date_dim_id: yyyymmdd of the reading's date inside the calendar, else NULL.
+
+    The date dimension is generated from the calendar, so the key is computed
+    rather than joined.
+    """
+    day = F.to_date(F.col("iso_time"))
+    in_calendar = day.between(F.lit(calendar.first_day), F.lit(calendar.last_day))
+    return staged.withColumn("date_dim_id", F.when(in_calendar, date_key(day)))
+
+
+def lookup_time_key(staged: DataFrame) -> DataFrame:
+    """Add time_dim_id: HHMM of the reading time, seconds cut off, no time zone applied."""
+    return staged.withColumn("time_dim_id", time_key(F.col("iso_time")))
+
+
+def lookup_weather_key(staged: DataFrame, d_weather: DataFrame) -> DataFrame:
+    """Add weather_dim_id: the member with exactly the reading's temperature, wind speed and code."""
     members = bounded_broadcast(d_weather.select(
         F.col("temperature").alias("_w_temperature"),
         F.col("wind_speed").alias("_w_wind_speed"),
         F.col("weather_code").alias("_w_weather_code"),
         "weather_dim_id",
     ))
-    day = F.to_date(F.col("iso_time"))
-    in_calendar = day.between(F.lit(calendar.first_day), F.lit(calendar.last_day))
-    keyed = (
-        _weather_values(staged)
-        .join(devices, F.col("nodeid") == F.col("_node"), "left")
-        .join(members, ["_w_temperature", "_w_wind_speed", "_w_weather_code"], "left")
+    keyed = _weather_values(staged).join(members, ["_w_temperature", "_w_wind_speed", "_w_weather_code"], "left")
+    return keyed.drop("_w_temperature", "_w_wind_speed", "_w_weather_code")
+
+
+def build_fact_stage(
+    staged: DataFrame,
+    d_device: DataFrame,
+    d_weather: DataFrame,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    carry: tuple[str, ...] = ("landed_at",),
+) -> DataFrame:
+    """Every staged reading with its four keys and unrounded measures, plus the `carry` columns."""
+    keyed = lookup_weather_key(
+        lookup_time_key(lookup_date_key(lookup_device_key(staged, d_device), calendar)), d_weather
     )
     return keyed.select(
-        "poll_id", "pos", "device_dim_id",
-        F.when(in_calendar, date_key(day)).alias("date_dim_id"),
-        time_key(F.col("iso_time")).alias("time_dim_id"),
+        "poll_id", "pos", "device_dim_id", "date_dim_id", "time_dim_id",
         "weather_dim_id", "counter", "ltr", "rtl", *carry,
     )
 
@@ -148,12 +165,19 @@ def first_per_key(candidates: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER)
         F.struct(*order, "weather_dim_id", "counter", "ltr", "rtl")
     ).alias("first")
     picked = candidates.groupBy(*schemas.FACT_KEY).agg(first)
-    return picked.select(
+    return round_direction_counts(picked.select(
         *schemas.FACT_KEY,
         F.col("first.weather_dim_id").alias("weather_dim_id"),
         F.col("first.counter").alias("counter"),
-        round_half_away(F.col("first.ltr")).cast("int").alias("ltr"),
-        round_half_away(F.col("first.rtl")).cast("int").alias("rtl"),
+        F.col("first.ltr").alias("ltr"),
+        F.col("first.rtl").alias("rtl"),
+    ))
+
+
+def round_direction_counts(df: DataFrame) -> DataFrame:
+    """ltr and rtl as integers, rounded half away from zero (2.5 -> 3, -2.5 -> -3)."""
+    return df.withColumn("ltr", round_half_away(F.col("ltr")).cast("int")).withColumn(
+        "rtl", round_half_away(F.col("rtl")).cast("int")
     )
 
 

@@ -173,7 +173,7 @@ class Warehouse:
         return df
 
     def stage(self, landing: Landing) -> None:
-        """Validate the batch; append its rejects and staged rows not written before."""
+        """Load staging: validate the batch; append its rejects and staged rows not written before."""
         checked = readings.check_readings(landing).withColumn("poll_date", F.to_date("polled_at"))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -193,50 +193,72 @@ class Warehouse:
         finally:
             checked.unpersist()
 
-    def refresh(self, stop_after: str | None = None) -> DataFrame:
-        """Move staging into the star, in the order of STEPS; returns table counts."""
-        def done(step: str) -> None:
-            if stop_after == step:
-                raise StopAfter(step)
+    # -- refresh steps; each appends only what it does not find written -------
 
-        staged = self.read("staged_readings")
+    def _staged_polls(self, staged: DataFrame) -> tuple[DataFrame, list | None, list | None, tuple | None]:
+        polls = staged.select("poll_id", F.to_date("polled_at").alias("poll_date")).distinct()
+        dates = _values(polls, "poll_date")
+        months = None if dates is None else sorted({d.year * 100 + d.month for d in dates})
+        return polls, dates, months, _poll_range(polls)
 
+    def merge_weather_dimension(self, staged: DataFrame) -> None:
+        """Append weather combinations of staging not yet in d_weather, numbered after the stored ones."""
         d_weather = self.read("d_weather")
         members = star.new_weather_members(staged, d_weather, max_key(d_weather, "weather_dim_id"))
         self._write(members, "d_weather", "append")
-        done("weather_members")
 
+    def replace_fact_stage(self, staged: DataFrame) -> None:
+        """Rewrite the fact stage: every staged reading with its device, date, minute and weather keys."""
         stage = star.build_fact_stage(
-            staged, self.read("d_device"), self.read("d_weather"), self.calendar,
-            carry=("landed_at",),
+            staged, self.read("d_device"), self.read("d_weather"), self.calendar, carry=("landed_at",)
         )
         self._write(stage, "fact_footfall_stage", "overwrite")
-        done("fact_stage")
 
-        stage = self.read("fact_footfall_stage")
-        polls = staged.select("poll_id", F.to_date("polled_at").alias("poll_date")).distinct()
-        poll_dates = _values(polls, "poll_date")
-        poll_months = None if poll_dates is None else sorted({d.year * 100 + d.month for d in poll_dates})
-        poll_range = _poll_range(polls)
+    def write_fact_rejects(self, stage: DataFrame, polls: DataFrame, months, poll_range) -> None:
+        """Append stage rows that cannot become facts, with their reason."""
         rejects = star.fact_rejects(stage).join(polls, "poll_id").withColumn("poll_month", _month(F.col("poll_date")))
-        stored = _in_range(self._keys_in("fact_rejects", "poll_month", poll_months), poll_range)
+        stored = _in_range(self._keys_in("fact_rejects", "poll_month", months), poll_range)
         self._write(rejects.join(stored.select("poll_id", "pos"), ["poll_id", "pos"], "left_anti"),
                     "fact_rejects", "append")
-        done("fact_rejects")
 
+    def merge_facts(self, stage: DataFrame) -> None:
+        """Append the first loadable reading of each device, date and minute not yet in the fact table."""
         candidates = star.fact_candidates(stage)
         fact_dates = _values(candidates, "date_dim_id")
         existing = self._keys_in("fact_footfall", "date_dim_id", fact_dates)
         self._write(star.new_facts(candidates, existing), "fact_footfall", "append")
-        done("facts")
 
+    def append_history(self, staged: DataFrame, dates, poll_range) -> None:
+        """Append staged readings not yet in the history, with ids in arrival order."""
         history = self.read("reading_history")
-        existing = _in_range(self._keys_in("reading_history", "poll_date", poll_dates), poll_range)
+        existing = _in_range(self._keys_in("reading_history", "poll_date", dates), poll_range)
         rows = star.new_history(staged, existing, max_key(history, "id"))
         self._write(rows.withColumn("poll_date", F.to_date("polled_at")), "reading_history", "append")
-        done("history")
 
+    def clear_staging(self) -> None:
+        """Empty staging, keeping its schema."""
         self._write(self._empty("staged_readings"), "staged_readings", "overwrite")
+
+    def refresh(self, stop_after: str | None = None) -> DataFrame:
+        """Move staging into the star, in the order of STEPS; returns table counts."""
+        def done(step: str) -> None:
+            if stop_after == step:
+                raise StopAfter(step)
+
+        staged = self.read("staged_readings")
+        self.merge_weather_dimension(staged)
+        done("weather_members")
+        self.replace_fact_stage(staged)
+        done("fact_stage")
+        stage = self.read("fact_footfall_stage")
+        polls, dates, months, poll_range = self._staged_polls(staged)
+        self.write_fact_rejects(stage, polls, months, poll_range)
+        done("fact_rejects")
+        self.merge_facts(stage)
+        done("facts")
+        self.append_history(staged, dates, poll_range)
+        done("history")
+        self.clear_staging()
         done("clear_staging")
         return self.counts(REFRESH_TABLES)
 
