@@ -179,6 +179,18 @@ def check_readings(landing: Landing, context: DataFrame | None = None) -> DataFr
     ).withColumn("reject_reason", reason)
 
 
+CHECKED_COLUMNS = [
+    "poll_id", "pos", "nodeid", "name", "counter_value", "time_value", "iso_ts", "ltr_value", "rtl_value",
+    "temperature_value", "windspeed_value", "weather_code_value", "weather_desc", "polled_at", "landed_at",
+    "reject_reason",
+]
+
+
+def outcome_columns(checked: DataFrame) -> DataFrame:
+    """Only what staging and the rejects need, to keep a materialized copy small."""
+    return checked.select(*CHECKED_COLUMNS)
+
+
 def staged_readings(checked: DataFrame) -> DataFrame:
     """The staged rows: valid, first in their poll, with typed columns (staging schema)."""
     c = F.col

@@ -67,7 +67,7 @@ class DerivedStar:
         checkpoint folder, since the weather numbering, the facts and the history all
         start from it."""
         checkpoint_dir(self.spark)
-        return readings.check_readings(self.landing).checkpoint(eager=True)
+        return readings.outcome_columns(readings.check_readings(self.landing)).checkpoint(eager=True)
 
     @cached_property
     def staged(self) -> DataFrame:

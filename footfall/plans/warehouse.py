@@ -22,6 +22,7 @@ writer at a time.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -153,15 +154,24 @@ class Warehouse:
         schema, _ = TABLES[name]
         return self.spark.createDataFrame([], schema)
 
+    def _write_all(self, writes: list[tuple[DataFrame, str, str]]) -> None:
+        """Run independent writes as concurrent Spark jobs (they share the executors)."""
+        with ThreadPoolExecutor(max_workers=max(1, min(4, len(writes)))) as pool:
+            for done in [pool.submit(self._write, *w) for w in writes]:
+                done.result()
+
     def init(self, register: DataFrame) -> DataFrame:
         """Replace the warehouse: filled date, time and device dimensions, every other table empty."""
         d_device = build_device_dimension(register)
-        self._write(build_date_dimension(self.spark, self.calendar), "d_date", "overwrite")
-        self._write(build_time_dimension(self.spark), "d_time", "overwrite")
-        self._write(d_device, "d_device", "overwrite")
-        for name in TABLES:
-            if name not in ("d_date", "d_time", "d_device", "fact_footfall_rebuilt"):
-                self._write(self._empty(name), name, "overwrite")
+        writes = [
+            (build_date_dimension(self.spark, self.calendar), "d_date", "overwrite"),
+            (build_time_dimension(self.spark), "d_time", "overwrite"),
+            (d_device, "d_device", "overwrite"),
+        ] + [
+            (self._empty(name), name, "overwrite") for name in TABLES
+            if name not in ("d_date", "d_time", "d_device", "fact_footfall_rebuilt")
+        ]
+        self._write_all(writes)
         return self.counts(INIT_TABLES)
 
     # -- the load ----------------------------------------------------------------
@@ -174,7 +184,8 @@ class Warehouse:
 
     def stage(self, landing: Landing) -> None:
         """Load staging: validate the batch; append its rejects and staged rows not written before."""
-        checked = readings.check_readings(landing).withColumn("poll_date", F.to_date("polled_at"))
+        checked = readings.outcome_columns(readings.check_readings(landing)).withColumn(
+            "poll_date", F.to_date("polled_at"))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             dates = _values(checked, "poll_date")
@@ -188,8 +199,10 @@ class Warehouse:
             )
             fresh = checked.join(seen, ["poll_id", "pos"], "left_anti")
             rejects = readings.staging_rejects(fresh).withColumn("poll_date", F.to_date("polled_at"))
-            self._write(rejects.withColumn("poll_month", _month(F.col("poll_date"))), "staging_rejects", "append")
-            self._write(readings.staged_readings(fresh), "staged_readings", "append")
+            self._write_all([
+                (rejects.withColumn("poll_month", _month(F.col("poll_date"))), "staging_rejects", "append"),
+                (readings.staged_readings(fresh), "staged_readings", "append"),
+            ])
         finally:
             checked.unpersist()
 
@@ -252,12 +265,21 @@ class Warehouse:
         done("fact_stage")
         stage = self.read("fact_footfall_stage")
         polls, dates, months, poll_range = self._staged_polls(staged)
-        self.write_fact_rejects(stage, polls, months, poll_range)
-        done("fact_rejects")
-        self.merge_facts(stage)
-        done("facts")
-        self.append_history(staged, dates, poll_range)
-        done("history")
+        steps = [
+            ("fact_rejects", lambda: self.write_fact_rejects(stage, polls, months, poll_range)),
+            ("facts", lambda: self.merge_facts(stage)),
+            ("history", lambda: self.append_history(staged, dates, poll_range)),
+        ]
+        if stop_after is None:
+            # The three appends read only the fact stage and staging, so they run
+            # as concurrent jobs; staging is emptied only after all of them.
+            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                for future in [pool.submit(step) for _, step in steps]:
+                    future.result()
+        else:
+            for name, step in steps:
+                step()
+                done(name)
         self.clear_staging()
         done("clear_staging")
         return self.counts(REFRESH_TABLES)
