@@ -1,5 +1,6 @@
 """The ingest stream and the poll-health stream against batch results, including a restart."""
 
+import json
 import os
 
 import pyarrow as pa
@@ -86,3 +87,38 @@ def test_poll_health_stream(spark, scratch):
         n, s, w = expected.get(key, (0, 0, 0))
         expected[key] = (n + 1, s + (sensor != 200), w + (weather != 200))
     assert got == sorted([k + v for k, v in expected.items()], key=repr)
+
+
+def test_poll_line_stream_equals_batch(spark, scratch):
+    from footfall.streaming.payload_ingest import start_payload_ingest
+    from footfall.plans.warehouse import Warehouse
+
+    landing = golden.golden_landing(spark)
+    records = landing.records().toPandas()
+    weather = landing.weather().toPandas().set_index("poll_id")
+    folder = f"{scratch}/lines"
+    os.makedirs(folder)
+    polls = sorted(golden.POLLS, key=lambda p: (p[3], p[0]))
+    for i, (poll_id, collector, polled_at, landed_at, sensor, weather_status) in enumerate(polls):
+        data = records[records.poll_id == poll_id].sort_values("pos")
+        line = {
+            "poll_id": poll_id, "polled_at": polled_at.isoformat(), "landed_at": landed_at.isoformat(),
+            "collector": collector, "sensor_status": sensor, "weather_status": weather_status,
+            "sensors": {"data": [
+                {k: v for k, v in r.items() if k not in ("poll_id", "pos") and v is not None}
+                for r in data.to_dict("records")
+            ]},
+        }
+        if poll_id in weather.index:
+            w = weather.loc[poll_id]
+            line["weather"] = {"current_weather": {k: w[k] for k in weather.columns if w[k] is not None}}
+        path = f"{folder}/poll-{i:03d}.json"
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(json.dumps(line, ensure_ascii=False) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    start_payload_ingest(spark, folder, landing.device_register, landing.weather_codes, f"{scratch}/wh",
+                         f"{scratch}/ckpt", trigger={"availableNow": True}, max_files_per_trigger=3).awaitTermination()
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert _facts(wh.facts()) == sorted(golden.EXPECTED_FACTS, key=repr)
+    assert [(r.poll_id, r.pos) for r in wh.history().orderBy("id").collect()] == golden.EXPECTED_HISTORY_ORDER
+    assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
