@@ -35,8 +35,15 @@ def is_integer_text(text: Column) -> Column:
 
 
 def number_value(text: Column, dtype=DECIMAL) -> Column:
-    """The exact value of a number text, NULL when it is not a number or too large."""
-    return F.when(is_number_text(text), _trimmed(text).try_cast(dtype))
+    """The value of a number text, NULL when it is not a number or too large (|x| >= 1e20).
+
+    The text is cast to the decimal type; a number the decimal cast refuses
+    although it fits (an exponent such as `0e43`) goes through a double.
+    """
+    trimmed = _trimmed(text)
+    approx = trimmed.try_cast("double")
+    fallback = F.when(approx.isNotNull() & (F.abs(approx) < F.lit(1e20)), approx.cast(dtype))
+    return F.when(is_number_text(text), F.coalesce(trimmed.try_cast(dtype), fallback))
 
 
 def integer_value(text: Column, dtype="bigint") -> Column:

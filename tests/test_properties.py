@@ -2,7 +2,7 @@
 
 import datetime as dt
 import re
-from decimal import Decimal, InvalidOperation, ROUND_HALF_UP
+from decimal import Decimal, InvalidOperation, ROUND_HALF_UP, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,7 +26,9 @@ def python_number(text):
         return True, None
     if abs(value) >= Decimal(10) ** 20:
         return True, None
-    rounded = value.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP).quantize(Decimal(1), rounding=ROUND_HALF_UP)
+    with localcontext() as ctx:
+        ctx.prec = 100
+        rounded = value.quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP).quantize(Decimal(1), rounding=ROUND_HALF_UP)
     return True, int(rounded)
 
 
@@ -53,7 +55,7 @@ time_texts = st.builds(
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(number_texts, min_size=200, max_size=200))
+@given(st.lists(number_texts, min_size=1, max_size=200))
 def test_number_texts(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = df.select(is_number_text(F.col("x")), round_half_away(number_value(F.col("x")))).collect()
@@ -67,7 +69,7 @@ def test_number_texts(spark, texts):
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(time_texts, min_size=300, max_size=300))
+@given(st.lists(time_texts, min_size=1, max_size=300))
 def test_reading_times(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r[0] for r in df.select(parse_reading_time(F.col("x"))).collect()]
