@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,7 @@ TABLES = {
     "fact_footfall": (schemas.FACT, "date_dim_id"),
     "reading_history": (schemas.STORED_HISTORY, "poll_date"),
     "fact_footfall_rebuilt": (schemas.FACT, "date_dim_id"),
+    "key_marks": (schemas.KEY_MARKS, None),
 }
 
 INIT_TABLES = ["d_date", "d_time", "d_device", "d_weather", "fact_footfall", "staged_readings", "reading_history"]
@@ -206,6 +208,32 @@ class Warehouse:
         finally:
             checked.unpersist()
 
+    # -- largest ids -------------------------------------------------------------
+
+    def _marks(self) -> dict[str, int]:
+        try:
+            return {r.table_name: r.last_id for r in self.read("key_marks").collect()}
+        except AnalysisException:
+            return {}
+
+    def last_id(self, name: str, key: str) -> int:
+        """The largest stored id of a table.
+
+        `key_marks` keeps a lower bound of it, written after each append; only
+        rows above the mark are aggregated, and since ids only grow, Parquet
+        statistics skip every row group written before the mark. A missing or
+        stale mark only makes the scan longer, never the answer wrong.
+        """
+        mark = self._marks().get(name, 0)
+        newer = max_key(self.read(name).filter(F.col(key) > F.lit(mark)), key)
+        return max(mark, newer)
+
+    def _mark(self, name: str, key: str) -> None:
+        marks = self._marks()
+        marks[name] = self.last_id(name, key)
+        rows = sorted(marks.items())
+        self._write(self.spark.createDataFrame(rows, schemas.KEY_MARKS), "key_marks", "overwrite")
+
     # -- refresh steps; each appends only what it does not find written -------
 
     def _staged_polls(self, staged: DataFrame) -> tuple[DataFrame, list | None, list | None, tuple | None]:
@@ -217,8 +245,10 @@ class Warehouse:
     def merge_weather_dimension(self, staged: DataFrame) -> None:
         """Append weather combinations of staging not yet in d_weather, numbered after the stored ones."""
         d_weather = self.read("d_weather")
-        members = star.new_weather_members(staged, d_weather, max_key(d_weather, "weather_dim_id"))
+        last = self.last_id("d_weather", "weather_dim_id")
+        members = star.new_weather_members(staged, d_weather, last)
         self._write(members, "d_weather", "append")
+        self._mark("d_weather", "weather_dim_id")
 
     def replace_fact_stage(self, staged: DataFrame) -> None:
         """Rewrite the fact stage: every staged reading with its device, date, minute and weather keys."""
@@ -245,8 +275,9 @@ class Warehouse:
         """Append staged readings not yet in the history, with ids in arrival order."""
         history = self.read("reading_history")
         existing = _in_range(self._keys_in("reading_history", "poll_date", dates), poll_range)
-        rows = star.new_history(staged, existing, max_key(history, "id"))
+        rows = star.new_history(staged, existing, self.last_id("reading_history", "id"))
         self._write(rows.withColumn("poll_date", F.to_date("polled_at")), "reading_history", "append")
+        self._mark("reading_history", "id")
 
     def clear_staging(self) -> None:
         """Empty staging, keeping its schema."""

@@ -125,3 +125,6 @@ HISTORY = _schema([
 STORED_HISTORY = T.StructType(HISTORY.fields + [T.StructField("poll_date", DT, True)])
 
 TABLE_COUNTS = _schema([("table_name", S), ("n_rows", L)])
+
+# Lower bounds of the largest surrogate id per table, kept beside the tables.
+KEY_MARKS = _schema([("table_name", S), ("last_id", L)])

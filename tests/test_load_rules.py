@@ -121,3 +121,14 @@ def test_jobs_on_a_landing_folder(spark, scratch):
     audit = {r.constraint_name: r.violations for r in
              jobs.audit_star_constraints(spark, f"{scratch}/landing", f"{scratch}/wh3").collect()}
     assert len(audit) == 14 and set(audit.values()) == {0}
+
+
+def test_init_replaces_an_earlier_warehouse(spark, scratch):
+    landing = golden.golden_landing(spark)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.init(landing.device_register)
+    wh.load(landing)
+    wh.init(landing.device_register)
+    assert wh.facts().count() == 0 and wh.history().count() == 0
+    wh.load(landing)
+    _assert_warehouse_matches(wh)
