@@ -215,3 +215,45 @@ SELECT dd.device_name, CAST(sum(f.counter) AS BIGINT) AS visitors
 FROM facts f JOIN d_device dd USING (device_dim_id)
 WHERE f.time_dim_id BETWEEN 1000 AND 1200 GROUP BY dd.device_name
 """
+
+DAILY_VISITORS_BY_DEVICE_SQL = LOADED_STAR + """
+SELECT dd.device_name, f.date_dim_id, CAST(sum(f.counter) AS BIGINT) AS visitors, count(*) AS n_readings
+FROM facts f JOIN d_device dd USING (device_dim_id) GROUP BY dd.device_name, f.date_dim_id
+"""
+
+HOURLY_VISITORS_BY_DEVICE_SQL = LOADED_STAR + """
+SELECT dd.device_name, f.date_dim_id, CAST(f.time_dim_id // 100 AS INTEGER) AS hour,
+       CAST(sum(f.counter) AS BIGINT) AS visitors
+FROM facts f JOIN d_device dd USING (device_dim_id) GROUP BY 1, 2, 3
+"""
+
+MONTHLY_VISITORS_BY_DEVICE_SQL = LOADED_STAR + """
+SELECT dd.device_name, CAST(f.date_dim_id // 10000 AS INTEGER) AS year_actual,
+       CAST((f.date_dim_id // 100) % 100 AS INTEGER) AS month_actual,
+       CAST(sum(f.counter) AS BIGINT) AS visitors, count(*) AS n_readings
+FROM facts f JOIN d_device dd USING (device_dim_id) GROUP BY 1, 2, 3
+"""
+
+WEEKEND_WEEKDAY_VISITORS_SQL = LOADED_STAR + """
+SELECT dd.device_name,
+       isodow(make_date(f.date_dim_id // 10000, (f.date_dim_id // 100) % 100, f.date_dim_id % 100)) >= 6
+         AS weekend_indr,
+       CAST(sum(f.counter) AS BIGINT) AS visitors, count(DISTINCT f.date_dim_id) AS n_days
+FROM facts f JOIN d_device dd USING (device_dim_id) GROUP BY 1, 2
+"""
+
+DIRECTION_BALANCE_BY_DEVICE_SQL = LOADED_STAR + """
+SELECT dd.device_name, f.date_dim_id, CAST(sum(f.ltr) AS BIGINT) AS ltr_total,
+       CAST(sum(f.rtl) AS BIGINT) AS rtl_total, CAST(sum(f.ltr) - sum(f.rtl) AS BIGINT) AS net_flow
+FROM facts f JOIN d_device dd USING (device_dim_id) GROUP BY 1, 2
+"""
+
+DEVICE_DAILY_COVERAGE_SQL = LOADED_STAR + """
+SELECT device_dim_id, date_dim_id, count(*) AS n_minutes, CAST(count(*) AS DOUBLE) / 1440 AS coverage
+FROM facts GROUP BY 1, 2
+"""
+
+SILENT_DEVICES_SQL = LOADED_STAR + """
+SELECT device_dim_id, device_node_id, device_name FROM d_device
+WHERE device_dim_id NOT IN (SELECT device_dim_id FROM facts)
+"""

@@ -33,6 +33,13 @@ CASES = {
     "readings_below_temperature": (reports.readings_below_temperature, reports_sql.READINGS_BELOW_TEMPERATURE_SQL),
     "visitors_on_weekday": (reports.visitors_on_weekday, reports_sql.VISITORS_ON_WEEKDAY_SQL),
     "visitors_in_time_range": (reports.visitors_in_time_range, reports_sql.VISITORS_IN_TIME_RANGE_SQL),
+    "daily_visitors_by_device": (reports.daily_visitors_by_device, reports_sql.DAILY_VISITORS_BY_DEVICE_SQL),
+    "hourly_visitors_by_device": (reports.hourly_visitors_by_device, reports_sql.HOURLY_VISITORS_BY_DEVICE_SQL),
+    "monthly_visitors_by_device": (reports.monthly_visitors_by_device, reports_sql.MONTHLY_VISITORS_BY_DEVICE_SQL),
+    "weekend_weekday_visitors": (reports.weekend_weekday_visitors, reports_sql.WEEKEND_WEEKDAY_VISITORS_SQL),
+    "direction_balance_by_device": (reports.direction_balance_by_device, reports_sql.DIRECTION_BALANCE_BY_DEVICE_SQL),
+    "device_daily_coverage": (reports.device_daily_coverage, reports_sql.DEVICE_DAILY_COVERAGE_SQL),
+    "silent_devices": (reports.silent_devices, reports_sql.SILENT_DEVICES_SQL),
 }
 
 
