@@ -150,8 +150,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     pairs = stored(pairs, "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The pairs grow with the documents, so they are never broadcast, however few a small table has.
     sets = stored(
-        docs.join(paired, "doc_id").mapInArrow(
+        docs.join(paired.hint("merge"), "doc_id").mapInArrow(
             lambda batches: _sets(batches, shingle_words),
             T.StructType().add("doc_id", id_field).add("size", long).add("shingles", T.BinaryType()),
         ).dropDuplicates(["doc_id"]),
