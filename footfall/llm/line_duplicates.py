@@ -2,7 +2,7 @@
 
 An exact set-similarity join. The distinct words of each line are ordered by
 rarity over all documents. Two lines can only be similar if the first few, the
-rarest, of their words have one in common, so lines meet on these alone;
+rarest, of their words have two in common, so lines meet on these alone;
 positions and lengths rule out most pairs, and the full word sets decide.
 Lines of equal sets count as one on the way, however often they occur.
 
@@ -22,6 +22,8 @@ WORD = r"[^\\x20\\x09-\\x0D]+"
 # only has to be the same for all lines.
 _GROUP_BITS = 16
 _RANK_SHIFT = 56
+# Similar lines share this many of their rarest words. With one, many more pairs meet by chance.
+_SHARED = 2
 
 
 def _word_hashes(text: str) -> str:
@@ -64,7 +66,7 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
 
     Lines are the parts between line feeds; a line is earlier if its doc_id is
     smaller or, in one document, its number. Similar means that at least
-    `percent` per cent of the two lines' distinct words are common to both.
+    `percent` per cent (over 50) of the two lines' distinct words are common to both.
     Lines of fewer than `min_words` distinct words are neither found nor
     compared: headings and brackets repeat by nature. Null and empty texts have
     no such lines. Rows without a doc_id are left out; rows that repeat a doc_id
@@ -76,25 +78,31 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     lines = stored(
         _sorted_words(_lines(docs), ranks).where(size >= min_words).select(
             "doc_id", "line_no", F.xxhash64("words").alias("set1"), F.hash("words").alias("set2"), size.alias("size"),
-            # Similar sets share a word among the first size - needed + 1, with needed = percent of size.
-            F.slice("words", 1, size - F.expr(f"cast(ceil({percent} * size(words) / 100) as int)") + 1).alias("rarest"),
+            # Similar sets share _SHARED words among the first size - needed + _SHARED, with needed = percent of size.
+            F.slice("words", 1, size - F.expr(f"cast(ceil({percent} * size(words) / 100) as int)") + _SHARED).alias("rarest"),
         ),
         "lines",
     )
     sets = lines.groupBy("set1", "set2").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("rarest").alias("rarest")
     )
-    entries = sets.select("first", "size", F.posexplode("rarest").alias("place", "word"))
-    earlier, later = (entries.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("first", "size", "place"))) for side in "ab")
-    pairs = (
-        earlier.join(later, "word")
-        .where("first_a < first_b")
+    # One number stands for a set here, to keep the many rows small; should two sets share it, their words tell.
+    entries = sets.select("set1", "size", F.posexplode("rarest").alias("place", "word"))
+    left, right = (entries.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("set1", "size", "place"))) for side in "ab")
+    meeting = (
+        left.join(right, "word")
+        .where("set1_a < set1_b")
         .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        # The words from the first common one on must suffice for the common part.
-        .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
-        .select("first_a", "first_b").distinct()
+        # The words from here on, and those shared before, must suffice for the common part.
+        .where(f"{100 + percent} * (least(size_a - place_a, size_b - place_b) + {_SHARED - 1}) >= {percent} * (size_a + size_b)")
+        .groupBy("set1_a", "set1_b").count().where(f"count >= {_SHARED}").drop("count")
+    )
+    firsts = sets.select("set1", "first")
+    pairs = stored(
+        meeting.join(firsts.toDF("set1_a", "one"), "set1_a").join(firsts.toDF("set1_b", "other"), "set1_b")
+        .select(F.least("one", "other").alias("first_a"), F.greatest("one", "other").alias("first_b")),
+        "line-pairs",
     )
-    pairs = stored(pairs, "line-pairs")
     wanted = pairs.select(F.explode(F.array("first_a", "first_b")).alias("first")).distinct()
     by_doc = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.line_no").alias("wanted"))
     texts = docs.join(by_doc, "doc_id").select(

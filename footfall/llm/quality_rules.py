@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.llm.storage import stored
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
-REPEAT_WORDS = 8
+REPEAT_WORDS = 8  # a power of two
 # The share that each rule looks at.
 RULES = {
     "symbols": "n_symbols / word_chars",
@@ -30,6 +30,8 @@ RULES = {
 CUTOFFS = [0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5]
 FALSE_REJECTIONS = 0.01
 ERROR = 0.05
+# Losing a share of the good texts is as bad as keeping ten times this share of the bad ones.
+GOOD_WEIGHT = 10
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -50,11 +52,12 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace(body, r"[^A-Z]+", "")).cast("long").alias("n_capitals"),
     )
-    runs = parts.withColumn(
-        "runs",
-        F.expr(f"if(size(words) < {k}, cast(array() as array<bigint>), "
-               f"transform(sequence(1, size(words) - {k - 1}), at -> xxhash64(slice(words, at, {k}))))"),
-    )
+    # Hashes of the 1, 2, 4 ... k words from each word on: each step joins two neighbours.
+    runs = parts.withColumn("runs", F.transform("words", lambda word: F.xxhash64(word)))
+    for step in (1 << i for i in range(k.bit_length() - 1)):
+        runs = runs.withColumn("runs", F.expr(
+            f"zip_with(slice(runs, 1, greatest(size(runs) - {step}, 0)), slice(runs, {step + 1}, size(runs)), (a, b) -> xxhash64(a, b))"
+        ))
     # Only texts in which some run repeats need to know where.
     ranked = runs.withColumn(
         "ranked", F.expr("if(size(array_distinct(runs)) < size(runs), sort_array(transform(runs, (run, at) -> struct(run, at))), null)")
@@ -109,7 +112,7 @@ def choose_cutoffs(measured: DataFrame, false_rejections: float = FALSE_REJECTIO
 
     measured has stratum, label (1 good, 0 bad) and a column for each rule. Of
     the safe cutoffs, the one with the largest share of bad texts rejected less
-    share of good ones is taken, and the laxest of equals. Where the labelled
+    GOOD_WEIGHT times the share of good ones is taken, and the laxest of equals. Where the labelled
     good texts are too few to show anything, there is no row and so no rule.
     """
     shares = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("share")) for rule in RULES)))
@@ -123,7 +126,7 @@ def choose_cutoffs(measured: DataFrame, false_rejections: float = FALSE_REJECTIO
         )
     )
     tests = counts.agg(F.count(F.lit(1))).scalar()
-    gain = F.col("bad_rejected") / F.greatest("bad", F.lit(1)) - F.col("good_rejected") / F.greatest("good", F.lit(1))
+    gain = F.col("bad_rejected") / F.greatest("bad", F.lit(1)) - GOOD_WEIGHT * F.col("good_rejected") / F.greatest("good", F.lit(1))
     return (
         counts.where(binomial_tail("good_rejected", "good", false_rejections) <= F.lit(error) / tests)
         .withColumn("gain", gain).where("gain > 0")
