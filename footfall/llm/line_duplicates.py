@@ -2,8 +2,9 @@
 
 An exact set-similarity join. The distinct words of each line are ordered by
 rarity over all documents. Two lines can only be similar if the first few, the
-rarest, of their words have two in common, so lines meet on these alone;
-positions and lengths rule out most pairs, and the full word sets decide.
+rarest, of their words have one in common, so lines meet on these alone.
+Positions, lengths and a 64-bit parity of each set rule out nearly all pairs
+that meet by chance, and the full word sets decide.
 Lines of equal sets count as one on the way, however often they occur.
 
 Everything is DataFrame expressions; no step runs Python on the data.
@@ -22,8 +23,6 @@ WORD = r"[^\\x20\\x09-\\x0D]+"
 # only has to be the same for all lines.
 _GROUP_BITS = 16
 _RANK_SHIFT = 56
-# Similar lines share this many of their rarest words. With one, many more pairs meet by chance.
-_SHARED = 2
 
 
 def _word_hashes(text: str) -> str:
@@ -78,24 +77,33 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     lines = stored(
         _sorted_words(_lines(docs), ranks).where(size >= min_words).select(
             "doc_id", "line_no", F.xxhash64("words").alias("set1"), F.hash("words").alias("set2"), size.alias("size"),
-            # Similar sets share _SHARED words among the first size - needed + _SHARED, with needed = percent of size.
-            F.slice("words", 1, size - F.expr(f"cast(ceil({percent} * size(words) / 100) as int)") + _SHARED).alias("rarest"),
+            # Of each set, the number of words with each value of six hash bits, odd or even.
+            F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+                F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int")))).alias("parity"),
+            # Similar sets share a word among the first size - needed + 1, with needed = percent of size. Numbers
+            # of 32 bits suffice to meet on.
+            F.transform(
+                F.slice("words", 1, size - F.expr(f"cast(ceil({percent} * size(words) / 100) as int)") + 1), lambda word: F.hash(word)
+            ).alias("rarest"),
         ),
         "lines",
     )
     sets = lines.groupBy("set1", "set2").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("size").alias("size"), F.first("rarest").alias("rarest")
+        F.min(F.struct("doc_id", "line_no")).alias("first"),
+        *(F.first(c).alias(c) for c in ("size", "parity", "rarest")),
     )
     # One number stands for a set here, to keep the many rows small; should two sets share it, their words tell.
-    entries = sets.select("set1", "size", F.posexplode("rarest").alias("place", "word"))
-    left, right = (entries.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("set1", "size", "place"))) for side in "ab")
+    entries = sets.select("set1", "size", "parity", F.posexplode("rarest").alias("place", "word"))
+    left, right = (entries.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("set1", "size", "parity", "place"))) for side in "ab")
     meeting = (
         left.join(right, "word")
         .where("set1_a < set1_b")
         .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        # The words from here on, and those shared before, must suffice for the common part.
-        .where(f"{100 + percent} * (least(size_a - place_a, size_b - place_b) + {_SHARED - 1}) >= {percent} * (size_a + size_b)")
-        .groupBy("set1_a", "set1_b").count().where(f"count >= {_SHARED}").drop("count")
+        # The words from the first common one on must suffice for the common part.
+        .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
+        # Each word that only one set has changes one parity at most.
+        .where(f"{100 + percent} * bit_count(parity_a ^ parity_b) <= {100 - percent} * (size_a + size_b)")
+        .select("set1_a", "set1_b").distinct()
     )
     firsts = sets.select("set1", "first")
     pairs = stored(
@@ -105,9 +113,10 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     )
     wanted = pairs.select(F.explode(F.array("first_a", "first_b")).alias("first")).distinct()
     by_doc = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.line_no").alias("wanted"))
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
     texts = docs.join(by_doc, "doc_id").select(
-        "doc_id", F.explode("wanted").alias("line_no"), F.split("text", "\n").alias("lines")
-    ).select("doc_id", "line_no", F.get("lines", F.col("line_no")).alias("line"))
+        "doc_id", F.inline(F.filter(numbered, lambda x: F.array_contains("wanted", x["line_no"])))
+    )
     words = texts.select(
         F.struct("doc_id", "line_no").alias("first"), F.array_distinct(F.expr(_word_hashes("line"))).alias("words")
     ).dropDuplicates(["first"])
