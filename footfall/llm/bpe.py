@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +57,13 @@ class BytePairCodec:
             self.parts[self.ids[left + right]] = (*pair, rank)
         contents = {k: token for token, k in self.ids.items()} | {k: t.encode() for t, k in self.specials.items()}
         contents = [contents.get(k, b"") for k in range(max(contents) + 1)]
-        self.lengths = np.array([len(x) for x in contents])
+        self.token_lengths = [len(x) for x in contents]
+        self.lengths = np.array(self.token_lengths)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(contents), np.uint8)
         self.special_text = regex.compile("(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = {}
-        self.edge = lru_cache(1 << 17)(self._edge)
+        self.edge = lru_cache(None)(self._edge)
         self.follows = lru_cache(1 << 20)(self._follows)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -84,7 +86,7 @@ class BytePairCodec:
 
     def encode_words(self, words: Iterable[bytes]) -> Iterator[tuple[bytes, list[int]]]:
         """The tokens of each distinct word. Sorted words are the paths of their trie in depth-first order."""
-        ids, follows, longest = self.ids, self.follows, self.longest
+        find, follows, longest, lengths = self.ids.get, self.follows, self.longest, self.token_lengths
         last: list[int] = [-1]  # the last token of each prefix on the path
         path = b""
         for word in sorted(words):
@@ -94,14 +96,15 @@ class BytePairCodec:
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(max(0, end - longest), end):
-                    token = ids.get(word[start:end])
+                    token = find(word[start:end])
                     if token is not None and (not start or follows(token, last[start])):
                         last.append(token)
                         break
             path, end, tokens = word, len(word), []
             while end:
-                tokens.append(last[end])
-                end -= int(self.lengths[last[end]])
+                token = last[end]
+                tokens.append(token)
+                end -= lengths[token]
             yield word, tokens[::-1]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -118,9 +121,9 @@ class BytePairCodec:
         known = self.known
         new = {word.encode(): word for word in new if word not in known}
         for word, tokens in self.encode_words(word for word, text in new.items() if text not in self.specials):
-            known[new[word]] = np.array(tokens, "<u4").tobytes()
+            known[new[word]] = pack(f"<{len(tokens)}I", *tokens)
         for text, token in self.specials.items():
-            known[text] = np.array([token], "<u4").tobytes()
+            known[text] = pack("<I", token)
         return [b"".join(map(known.__getitem__, words)) for words in pieces]
 
     def decode(self, tokens: bytes) -> str:

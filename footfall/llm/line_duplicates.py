@@ -60,6 +60,42 @@ def _sorted_words(lines: DataFrame, ranks: bytes) -> DataFrame:
     return hashes.withColumn("words", F.sort_array(F.transform("words", ranked)))
 
 
+def _meetings(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """The pairs of lines, as first_a and first_b, that share a rare word and may be similar by all quick tests."""
+    columns = ("first", "size", "parity", "place")
+    earlier, later = (side.select("word", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for side, x in ((earlier, "a"), (later, "b")))
+    return (
+        earlier.join(later, "word").where("first_a < first_b")
+        .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
+        # The words from the first common one on must suffice for the common part.
+        .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
+        # Each word that only one set has changes one parity at most.
+        .where(f"{100 + percent} * bit_count(parity_a ^ parity_b) <= {100 - percent} * (size_a + size_b)")
+        .select("first_a", "first_b").distinct()
+    )
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The later lines, as first, of the pairs whose full word sets are similar."""
+    pairs = stored(pairs, "line-pairs")
+    wanted = pairs.select(F.explode(F.array("first_a", "first_b")).alias("first")).distinct()
+    by_doc = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.line_no").alias("wanted"))
+    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
+    texts = docs.join(by_doc, "doc_id").select(
+        "doc_id", F.inline(F.filter(numbered, lambda x: F.array_contains("wanted", x["line_no"])))
+    )
+    words = texts.select(
+        F.struct("doc_id", "line_no").alias("first"), F.array_distinct(F.expr(_word_hashes("line"))).alias("words")
+    ).dropDuplicates(["first"])
+    common = F.size(F.array_intersect("words_a", "words_b"))
+    similar = (
+        pairs.join(words.toDF("first_a", "words_a"), "first_a").join(words.toDF("first_b", "words_b"), "first_b")
+        .where(100 * common >= percent * (F.size("words_a") + F.size("words_b") - common))
+        .select(F.col("first_b").alias("first")).distinct()
+    )
+    return stored(similar, "similar-lines")
+
+
 def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
     """Find the lines whose word set is similar to that of an earlier line: doc_id and line_no (from 0).
 
@@ -92,40 +128,13 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
         F.min(F.struct("doc_id", "line_no")).alias("first"),
         *(F.first(c).alias(c) for c in ("size", "parity", "rarest")),
     )
-    # One number stands for a set here, to keep the many rows small; should two sets share it, their words tell.
-    entries = sets.select("set1", "size", "parity", F.posexplode("rarest").alias("place", "word"))
-    left, right = (entries.select("word", *(F.col(c).alias(f"{c}_{side}") for c in ("set1", "size", "parity", "place"))) for side in "ab")
-    meeting = (
-        left.join(right, "word")
-        .where("set1_a < set1_b")
-        .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        # The words from the first common one on must suffice for the common part.
-        .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
-        # Each word that only one set has changes one parity at most.
-        .where(f"{100 + percent} * bit_count(parity_a ^ parity_b) <= {100 - percent} * (size_a + size_b)")
-        .select("set1_a", "set1_b").distinct()
-    )
-    firsts = sets.select("set1", "first")
-    pairs = stored(
-        meeting.join(firsts.toDF("set1_a", "one"), "set1_a").join(firsts.toDF("set1_b", "other"), "set1_b")
-        .select(F.least("one", "other").alias("first_a"), F.greatest("one", "other").alias("first_b")),
-        "line-pairs",
-    )
-    wanted = pairs.select(F.explode(F.array("first_a", "first_b")).alias("first")).distinct()
-    by_doc = wanted.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_set("first.line_no").alias("wanted"))
-    numbered = F.transform(F.split("text", "\n"), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
-    texts = docs.join(by_doc, "doc_id").select(
-        "doc_id", F.inline(F.filter(numbered, lambda x: F.array_contains("wanted", x["line_no"])))
-    )
-    words = texts.select(
-        F.struct("doc_id", "line_no").alias("first"), F.array_distinct(F.expr(_word_hashes("line"))).alias("words")
-    ).dropDuplicates(["first"])
-    common = F.size(F.array_intersect("words_a", "words_b"))
-    similar = (
-        pairs.join(words.toDF("first_a", "words_a"), "first_a").join(words.toDF("first_b", "words_b"), "first_b")
-        .where(100 * common >= percent * (F.size("words_a") + F.size("words_b") - common))
-        .select(F.col("first_b").alias("first")).distinct()
-    )
+    entries = sets.select("first", "size", "parity", F.posexplode("rarest").alias("place", "word"))
+    # Most repeats are similar to the first line that has one of their rare words. Once these are known, only the other
+    # lines must meet all earlier ones; so many lines that are all alike don't meet each other in pairs.
+    leading = entries.groupBy("word").agg(F.min(F.struct("first", "size", "parity", "place")).alias("x")).select("word", "x.*")
+    obvious = _confirmed(docs, _meetings(leading, entries, percent), percent)
+    others = entries.join(obvious.hint("merge"), "first", "left_anti")
+    similar = obvious.union(_confirmed(docs, _meetings(entries, others, percent), percent))
     repeats = sets.select("set1", "set2", "first").join(similar.withColumn("similar", F.lit(True)), "first", "left")
     return (
         lines.join(repeats, ["set1", "set2"])
