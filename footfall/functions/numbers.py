@@ -14,10 +14,10 @@ INT_MIN = -(2**31)
 INT_MAX = 2**31 - 1
 
 # After trimming spaces: optional sign, digits with an optional fraction, and an
-# optional exponent.
-NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# optional exponent. Nothing may follow, not even a line feed.
+NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # After trimming spaces: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _trimmed(text: Column) -> Column:

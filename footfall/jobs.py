@@ -18,9 +18,7 @@ from footfall.operators import readings as _readings
 from footfall.operators import star as _star
 from footfall.operators.audit import audit_star_constraints as _audit
 from footfall.operators.dimensions import (
-    build_date_dimension as _date_dim,
     build_device_dimension as _device_dim,
-    build_time_dimension as _time_dim,
 )
 from footfall.plans import approx as _approx
 from footfall.plans import models as _models
@@ -71,14 +69,20 @@ def init_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     return _warehouse(spark, warehouse_dir, "warehouse").init(register)
 
 
+def _new_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> Warehouse:
+    wh = _warehouse(spark, warehouse_dir, "warehouse")
+    wh.init(read_table(spark, source_dir, "device_register"))
+    return wh
+
+
 def build_date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension, 2023-01-01 to 2024-12-31."""
-    return _date_dim(spark)
+    return _new_warehouse(spark, source_dir).read("d_date")
 
 
 def build_time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The time-of-day dimension, one row per minute."""
-    return _time_dim(spark)
+    return _new_warehouse(spark, source_dir).read("d_time")
 
 
 def build_device_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,16 +197,26 @@ def _report(fn, **fixed):
     return job
 
 
+def _setup_report(fn):
+    """A report on what setting up a warehouse leaves, before any load."""
+    def job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+        return fn(StoredStar(Warehouse(spark, warehouse_dir) if warehouse_dir else _new_warehouse(spark, source_dir)))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
 count_history = _report(_reports.count_history)
 list_weather = _report(_reports.list_weather)
 count_facts = _report(_reports.count_facts)
 preview_facts = _report(_reports.preview_facts)
 list_devices = _report(_reports.list_devices)
-distinct_day_periods = _report(_reports.distinct_day_periods)
-distinct_dates = _report(_reports.distinct_dates)
+distinct_day_periods = _setup_report(_reports.distinct_day_periods)
+distinct_dates = _setup_report(_reports.distinct_dates)
 preview_history = _report(_reports.preview_history)
 distinct_history_readings = _report(_reports.distinct_history_readings)
-list_times = _report(_reports.list_times)
+list_times = _setup_report(_reports.list_times)
 temperature_frequency = _report(_reports.temperature_frequency)
 count_facts_on_date = _report(_reports.count_facts_on_date)
 readings_with_temperature = _report(_reports.readings_with_temperature)
@@ -220,6 +234,7 @@ visitors_by_weekday = _report(_reports.visitors_by_weekday)
 visitors_by_temperature = _report(_reports.visitors_by_temperature)
 visitors_by_weather_condition = _report(_reports.visitors_by_weather_condition)
 weekend_weekday_visitors = _report(_reports.weekend_weekday_visitors)
+weekly_visitors_by_device = _report(_reports.weekly_visitors_by_device)
 monthly_visitors_by_device = _report(_reports.monthly_visitors_by_device)
 top_devices_per_day = _report(_reports.top_devices_per_day)
 rolling_7day_visitors = _report(_reports.rolling_7day_visitors)
@@ -298,8 +313,8 @@ def archive_enriched_csv(spark: SparkSession, source_dir: str, archive_dir: str
 
 
 def export_facts_jdbc(spark: SparkSession, source_dir: str, url: str | None = None, table: str = "fact_footfall",
-                      warehouse_dir: str | None = None, num_partitions: int = 8) -> DataFrame:
-    """Load the warehouse, append its facts to a database table and read them back in date-key ranges.
+                      warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse, append its facts to a database table and read them back by quarter.
 
     Without `url`, the database is an in-memory Derby database embedded in this
     JVM, which only a single-process (local) session can share.
@@ -310,7 +325,7 @@ def export_facts_jdbc(spark: SparkSession, source_dir: str, url: str | None = No
 
     facts = load_warehouse(spark, source_dir, warehouse_dir).facts()
     target = url or embedded_derby_url(f"footfall_{uuid.uuid4().hex[:8]}")
-    back = copy_through_jdbc(facts, target, table, "date_dim_id", num_partitions)
+    back = copy_through_jdbc(facts, target, table, "date_dim_id")
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c) for c in schemas.FACT.fieldNames()])
 
 
@@ -329,7 +344,8 @@ def stream_ingest_polls(spark: SparkSession, source_dir: str, warehouse_dir: str
     from footfall.streaming.ingest import run_ingest_until_caught_up
 
     wdir, ckpt = _stream_dirs(spark, warehouse_dir, checkpoint_location)
-    ingest = run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, archive_dir, max_files_per_trigger)
+    archive = archive_dir or new_work_dir(spark, "archive")
+    ingest = run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, archive, max_files_per_trigger)
     return ingest.warehouse.facts()
 
 
@@ -362,6 +378,17 @@ def stream_poll_health(spark: SparkSession, source_dir: str, result_dir: str | N
     return read_poll_health(spark, result)
 
 
+def collector_lag_alerts(spark: SparkSession, source_dir: str, alerts_dir: str | None = None,
+                         checkpoint_location: str | None = None, threshold_seconds: float = 3600) -> DataFrame:
+    """Polls that landed too long after they were made, from the poll-log stream (until caught up)."""
+    from footfall.streaming.lag_alerts import read_lag_alerts, start_lag_alerts
+
+    alerts = alerts_dir or new_work_dir(spark, "lag-alerts")
+    ckpt = checkpoint_location or new_work_dir(spark, "lag-alerts-checkpoint")
+    start_lag_alerts(spark, source_dir, alerts, ckpt, threshold_seconds, {"availableNow": True}).awaitTermination()
+    return read_lag_alerts(spark, alerts)
+
+
 def ordered_backfill_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facts, history rows and weather members after each landing date of a backfill in landing order."""
     from footfall.plans.backfill import warehouse_growth_by_day

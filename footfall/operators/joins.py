@@ -19,11 +19,10 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """`broadcast(df)` if df has at most `limit` rows, else df unchanged.
 
-    The check counts at most limit + 1 rows, so it stops early on a large
-    table; past the limit the planner picks the join (a sort-merge join unless
+    Rows are counted where they are, so only numbers move; past the limit the planner picks the join (a sort-merge join unless
     adaptive execution measures the side as small).
     """
-    n = df.limit(limit + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= limit else df
 
 

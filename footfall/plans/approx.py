@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_readings(star) -> DataFrame:
     """Estimated number of distinct (nodeid, time) in the history."""
-    return star.history.agg(
+    return star.arrived.agg(
         F.approx_count_distinct(F.struct("nodeid", "time"), DISTINCT_RSD).cast("double").alias("estimate")
     )
 

@@ -42,7 +42,9 @@ def weather_effect_regression(star) -> DataFrame:
     """Per device name, least-squares line of daily visitors on the day's mean temperature."""
     joined = _with_device_name(_with_temperature(star.facts, star), star)
     days = joined.groupBy("device_name", "date_dim_id").agg(
-        F.sum("counter").cast("double").alias("y"), F.avg("temperature").alias("x")
+        F.sum("counter").cast("double").alias("y"),
+        # An exact mean: equal temperatures must give equal means, whatever the number of facts.
+        F.avg(F.col("temperature").cast("decimal(24,12)")).cast("double").alias("x"),
     )
     agg = days.groupBy("device_name").agg(
         F.count(F.lit(1)).alias("n_days"),
@@ -82,8 +84,8 @@ def hourly_profiles(star) -> DataFrame:
 def device_profile_clustering(star, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster device names by the shape of their day (share of visitors per hour).
 
-    Returns device_name, cluster, total visitors and the share of visitors in
-    the cluster's peak hour, so a cluster reads as e.g. "morning commuters".
+    Returns device_name, cluster and the hour of day in which the cluster's
+    share of visitors peaks, so that a cluster reads as e.g. "morning commuters".
     """
     profiles = hourly_profiles(star)
     features = VectorAssembler(inputCols=[f"h{i:02d}" for i in range(24)], outputCol="features").transform(profiles)
@@ -124,9 +126,10 @@ def visitor_forecast(star, horizon_days: int = 7, seed: int = 7) -> DataFrame:
     """Visitors per device name and hour for the days after the last loaded day.
 
     A gradient-boosted tree model learns hourly visitors from the device, the
-    calendar, the hour and the weather. Future weather is unknown, so each
-    device name and hour is forecast with the mean weather of that hour over the
-    last seven loaded days (a persistence forecast of the weather).
+    calendar, the hour and the weather. Future weather is unknown, so every
+    hour of a device name is forecast with the mean weather of that hour over the
+    name's own last seven days with facts, or, for an hour it lacks there, over
+    those of all names. Every name that has facts gets all 24 hours.
     """
     rows = _hourly_training_rows(star)
     device_idx = StringIndexer(inputCol="device_name", outputCol="device_idx", handleInvalid="keep")
@@ -141,13 +144,21 @@ def visitor_forecast(star, horizon_days: int = 7, seed: int = 7) -> DataFrame:
             [], "device_name string, date_dim_id int, hour int, predicted_visitors double"
         )
     last_day = F.make_date(F.lit(last // 10000), F.lit(last // 100 % 100), F.lit(last % 100))
-    recent = rows.withColumn(
-        "_d", F.make_date((F.col("date_dim_id") / 10000).cast("int"), (F.col("date_dim_id") / 100 % 100).cast("int"),
-                          (F.col("date_dim_id") % 100).cast("int"))
-    ).filter(F.col("_d") > F.date_sub(last_day, 7))
-    weather = recent.groupBy("device_name", "hour").agg(
-        F.avg("temperature").alias("temperature"), F.avg("wind_speed").alias("wind_speed"),
-        F.max("weather_code").alias("weather_code"),
+    day = F.make_date((F.col("date_dim_id") / 10000).cast("int"), (F.col("date_dim_id") / 100 % 100).cast("int"),
+                      (F.col("date_dim_id") % 100).cast("int"))
+    dated = rows.withColumn("_d", day)
+    last_days = dated.groupBy("device_name").agg(F.max("_d").alias("_last"))
+    recent = dated.join(last_days, "device_name").where(F.col("_d") > F.date_sub("_last", 7))
+    means = lambda prefix: [F.avg("temperature").alias(f"{prefix}temperature"), F.avg("wind_speed").alias(f"{prefix}wind_speed"),
+                            F.max("weather_code").alias(f"{prefix}weather_code")]
+    usual = recent.agg(*means("any_"))
+    by_hour = recent.groupBy("hour").agg(*means("all_"))
+    known = ["temperature", "wind_speed", "weather_code"]
+    weather = (
+        last_days.select("device_name", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+        .join(recent.groupBy("device_name", "hour").agg(*means("")), ["device_name", "hour"], "left")
+        .join(F.broadcast(by_hour), "hour", "left").crossJoin(F.broadcast(usual))  # one row
+        .select("device_name", "hour", *(F.coalesce(c, f"all_{c}", f"any_{c}").alias(c) for c in known))
     )
     # Each (device name, hour) row is repeated once per horizon day.
     horizon = F.sequence(F.date_add(last_day, 1), F.date_add(last_day, horizon_days))

@@ -43,7 +43,7 @@ def _n_readings():
 
 def count_history(star) -> DataFrame:
     """Number of history rows, repeats from different polls included."""
-    return star.history.agg(F.count(F.lit(1)).alias("n_rows"))
+    return star.arrived.agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def list_weather(star) -> DataFrame:
@@ -83,7 +83,7 @@ def preview_history(star, n: int = 2) -> DataFrame:
 
 def distinct_history_readings(star) -> DataFrame:
     """Distinct (nodeid, time) of the history, node ids compared exactly."""
-    return star.history.select("nodeid", "time").distinct()
+    return star.arrived.select("nodeid", "time").distinct()
 
 
 def list_times(star) -> DataFrame:
@@ -190,6 +190,15 @@ def hourly_visitors_by_device(star) -> DataFrame:
     return _with_device_name(facts, star).groupBy("device_name", "date_dim_id", "hour").agg(_visitors())
 
 
+def weekly_visitors_by_device(star) -> DataFrame:
+    """Visitors and facts per device name and ISO week (Monday to Sunday, numbered within the ISO year)."""
+    joined = _with_device_name(_with_calendar(star.facts, star, "date_actual"), star)
+    return joined.groupBy(
+        "device_name", F.expr("cast(extract(YEAROFWEEK from date_actual) as int)").alias("iso_year"),
+        F.weekofyear("date_actual").alias("iso_week"),
+    ).agg(_visitors(), F.count(F.lit(1)).alias("n_readings"))
+
+
 def visitors_by_day_period(star) -> DataFrame:
     """Visitors and facts per device name and period of the day."""
     periods = F.broadcast(star.d_time.select("time_dim_id", "day_time_name"))

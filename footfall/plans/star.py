@@ -31,6 +31,9 @@ from footfall.sources.landing import Landing
 class DerivedStar:
     """The star that one load of all landed polls into an empty warehouse leaves."""
 
+    # Columns that order the fact candidates by arrival.
+    arrival_order = star.ARRIVAL_ORDER
+
     def __init__(self, spark: SparkSession, landing: Landing, calendar: Calendar = DEFAULT_CALENDAR):
         self.spark = spark
         self.landing = landing
@@ -97,6 +100,11 @@ class DerivedStar:
     def facts(self) -> DataFrame:
         return star.first_per_key(self.fact_candidates)
 
+    @property
+    def arrived(self) -> DataFrame:
+        """The history's readings without their numbers, for reports that don't need these."""
+        return self.staged
+
     @cached_property
     def history(self) -> DataFrame:
         empty = self.spark.createDataFrame([], schemas.HISTORY)
@@ -106,6 +114,9 @@ class DerivedStar:
 class StoredStar:
     """The star as a warehouse holds it."""
 
+    # History ids follow arrival.
+    arrival_order = ("id",)
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -135,9 +146,18 @@ class StoredStar:
     def history(self) -> DataFrame:
         return self.warehouse.history()
 
+    @property
+    def arrived(self) -> DataFrame:
+        return self.history
+
     @property
     def fact_stage(self) -> DataFrame:
-        return self.warehouse.read("fact_footfall_stage")
+        """Every reading of the history with its keys; the stored stage holds the last load only."""
+        return star.build_fact_stage(self.history, self.d_device, self.d_weather, self.calendar, carry=("id",))
+
+    @property
+    def fact_candidates(self) -> DataFrame:
+        return star.fact_candidates(self.fact_stage)
 
     @property
     def staging_rejects(self) -> DataFrame:

@@ -64,6 +64,13 @@ REFRESH_TABLES = [
     "reading_history", "d_date", "d_time", "d_device",
 ]
 
+# Views of the ingest stream: schema and partition column.
+STREAM_VIEWS = {
+    "view_daily_visitors": (
+        "device_name string, date_dim_id int, visitors bigint, n_readings bigint, month_id int", "month_id"),
+    "view_reject_counts": ("poll_date date, reject_reason string, n_rows bigint, poll_month int", "poll_month"),
+}
+
 # Steps of a load, in order; a load may be stopped after any of them.
 STEPS = [
     "stage", "weather_members", "fact_stage", "fact_rejects", "facts", "history", "clear_staging",
@@ -174,6 +181,10 @@ class Warehouse:
             if name not in ("d_date", "d_time", "d_device", "fact_footfall_rebuilt")
         ]
         self._write_all(writes)
+        # The views that the ingest stream keeps start empty as well.
+        for name, (schema, partition) in STREAM_VIEWS.items():
+            empty = self.spark.createDataFrame([], schema)
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(self.table_path(name))
         return self.counts(INIT_TABLES)
 
     # -- the load ----------------------------------------------------------------

@@ -1,11 +1,10 @@
 """Hourly poll counts and API failures per collector, kept current from the poll-log stream.
 
-A poll that lands twice repeats its poll-log row exactly, landing time
-included, so copies are dropped by poll id within a one-day watermark on the
-landing time; the watermark only bounds the deduplication state. Counts are
-grouped by the hour of `polled_at`, so a poll that lands late still counts in
-its own hour. The aggregate is emitted in complete mode and each micro-batch
-replaces the result table, so a rerun batch writes the same table again.
+Each micro-batch is stored under its own number, by day of `polled_at`, and the
+hours of the days it touches are counted anew from all stored polls. A poll
+counts in its own hour however late it lands, and once however often it lands.
+Nothing is dropped for its age, and a micro-batch that runs again replaces what
+it wrote before.
 """
 
 from __future__ import annotations
@@ -19,17 +18,16 @@ from footfall.streaming.ingest import poll_log_stream
 RESULT_SCHEMA = (
     "collector string, window_start timestamp_ntz, n_polls bigint, n_sensor_failed bigint, n_weather_failed bigint"
 )
+_POLLS_SCHEMA = (
+    "poll_id bigint, collector string, polled_at timestamp_ntz, sensor_status smallint, weather_status smallint, "
+    "batch bigint, poll_day date"
+)
 
 
-def hourly_poll_health(polls: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """The streaming aggregate: per collector and hour of polled_at, distinct polls and failures."""
-    distinct_polls = (
-        polls.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-        .withWatermark("_landed", dedup_delay)
-        .dropDuplicatesWithinWatermark(["poll_id"])
-    )
+def hourly_poll_health(polls: DataFrame) -> DataFrame:
+    """Per collector and hour of polled_at: distinct polls and failed API calls."""
     hour = F.date_trunc("hour", F.col("polled_at")).cast("timestamp_ntz")
-    return distinct_polls.groupBy("collector", hour.alias("window_start")).agg(
+    return polls.dropDuplicates(["poll_id"]).groupBy("collector", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_polls"),
         F.count_if(F.col("sensor_status") != 200).alias("n_sensor_failed"),
         F.count_if(F.col("weather_status") != 200).alias("n_weather_failed"),
@@ -38,15 +36,25 @@ def hourly_poll_health(polls: DataFrame, dedup_delay: str = "1 day") -> DataFram
 
 def start_poll_health(spark: SparkSession, landing_dir: str, result_path: str, checkpoint_location: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Start the stream; each micro-batch rewrites the result table at `result_path`."""
+    """Start the stream; it keeps the counts, and the polls behind them, below `result_path`."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    agg = hourly_poll_health(poll_log_stream(spark, landing_dir))
-    return (agg.writeStream.outputMode("complete").foreachBatch(write)
+        polls = batch.select(
+            "poll_id", "collector", "polled_at", "sensor_status", "weather_status", F.to_date("polled_at").alias("poll_day")
+        )
+        polls.write.mode("overwrite").partitionBy("poll_day").parquet(f"{result_path}/polls/batch={batch_id}")
+        stored = spark.read.schema(_POLLS_SCHEMA).parquet(f"{result_path}/polls")
+        # One value per day of polls in the batch.
+        days = [row[0] for row in stored.where(F.col("batch") == batch_id).select("poll_day").distinct().collect()]
+        if days:
+            counts = hourly_poll_health(stored.where(F.col("poll_day").isin(days)))
+            (counts.withColumn("poll_day", F.to_date("window_start")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("poll_day").parquet(f"{result_path}/hours"))
+
+    return (poll_log_stream(spark, landing_dir).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint_location)
             .trigger(**(trigger or {"processingTime": "12 minutes"})).start())
 
 
 def read_poll_health(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.schema(RESULT_SCHEMA).parquet(result_path)
+    hours = spark.read.schema(f"{RESULT_SCHEMA}, poll_day date").parquet(f"{result_path}/hours")
+    return hours.drop("poll_day")

@@ -82,10 +82,11 @@ def test_raw_archive_round_trip_and_replay(spark, scratch):
 
 
 def test_jdbc_copy_in_embedded_database(spark):
-    spread = [(d, 20231010 + i, t, w, c, l, r) for i, (d, _, t, w, c, l, r) in enumerate(golden.EXPECTED_FACTS)]
+    spread = [(d, 20230110 + i % 4 * 300, t, w, c, l, r) for i, (d, _, t, w, c, l, r) in enumerate(golden.EXPECTED_FACTS)]
     facts = spark.createDataFrame(spread, schemas.FACT)
-    back = copy_through_jdbc(facts, embedded_derby_url(f"t{uuid.uuid4().hex[:8]}"), "facts", "date_dim_id", 3)
+    back = copy_through_jdbc(facts, embedded_derby_url(f"t{uuid.uuid4().hex[:8]}"), "facts", "date_dim_id")
     renamed = back.select(*[F.col(c.upper()).alias(c) for c in schemas.FACT.fieldNames()])
     assert [f.dataType.simpleString() for f in renamed.schema.fields] == ["int"] * 7
     assert rows(renamed) == sorted(spread, key=repr)
-    assert back.rdd.getNumPartitions() == 3
+    # One query for each quarter of 2023, and rows in all of them.
+    assert back.select(F.spark_partition_id()).distinct().count() == back.rdd.getNumPartitions() == 4
