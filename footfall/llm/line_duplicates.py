@@ -3,8 +3,8 @@
 An exact set-similarity join. The distinct words of each line are ordered by
 rarity over all documents. Two lines can only be similar if the first few, the
 rarest, of their words have one in common, so lines meet on these alone.
-Positions, lengths and a 64-bit parity of each set rule out nearly all pairs
-that meet by chance, and the full word sets decide.
+Positions, lengths and two times 64 parities of each set rule out nearly all pairs that
+meet by chance, and the full word sets decide.
 Lines of equal sets count as one on the way, however often they occur.
 
 Everything is DataFrame expressions; no step runs Python on the data.
@@ -62,15 +62,15 @@ def _sorted_words(lines: DataFrame, ranks: bytes) -> DataFrame:
 
 def _meetings(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
     """The pairs of lines, as first_a and first_b, that share a rare word and may be similar by all quick tests."""
-    columns = ("first", "size", "parity", "place")
+    columns = ("first", "size", "parity0", "parity1", "place", "known")
     earlier, later = (side.select("word", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for side, x in ((earlier, "a"), (later, "b")))
     return (
-        earlier.join(later, "word").where("first_a < first_b")
+        earlier.join(later, "word").where("not known_b and first_a < first_b")
         .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
         # The words from the first common one on must suffice for the common part.
         .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
         # Each word that only one set has changes one parity at most.
-        .where(f"{100 + percent} * bit_count(parity_a ^ parity_b) <= {100 - percent} * (size_a + size_b)")
+        .where(f"{100 + percent} * greatest(bit_count(parity0_a ^ parity0_b), bit_count(parity1_a ^ parity1_b)) <= {100 - percent} * (size_a + size_b)")
         .select("first_a", "first_b").distinct()
     )
 
@@ -113,9 +113,11 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     lines = stored(
         _sorted_words(_lines(docs), ranks).where(size >= min_words).select(
             "doc_id", "line_no", F.xxhash64("words").alias("set1"), F.hash("words").alias("set2"), size.alias("size"),
-            # Of each set, the number of words with each value of six hash bits, odd or even.
-            F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
-                F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int")))).alias("parity"),
+            # Whether the number of words with each value of six hash bits is odd, for two sets of six bits.
+            *(F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(shiftright(word, {6 * k}) & 63 as int)))")
+              .alias(f"parity{k}") for k in (0, 1)),
+            # Similar sets very likely share one of these three words.
+            F.slice(F.sort_array(F.transform("words", lambda word: F.hash(word))), 1, 3).alias("drawn"),
             # Similar sets share a word among the first size - needed + 1, with needed = percent of size. Numbers
             # of 32 bits suffice to meet on.
             F.transform(
@@ -126,15 +128,20 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     )
     sets = lines.groupBy("set1", "set2").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"),
-        *(F.first(c).alias(c) for c in ("size", "parity", "rarest")),
+        *(F.first(c).alias(c) for c in ("size", "parity0", "parity1", "drawn", "rarest")),
     )
-    entries = sets.select("first", "size", "parity", F.posexplode("rarest").alias("place", "word"))
-    # Most repeats are similar to the first line that has one of their rare words. Once these are known, only the other
+    sets = stored(sets, "line-sets")
+    columns = ["first", "size", "parity0", "parity1"]
+    # Most repeats are similar to the first line that has one of their drawn words. Once these are known, only the other
     # lines must meet all earlier ones; so many lines that are all alike don't meet each other in pairs.
-    leading = entries.groupBy("word").agg(F.min(F.struct("first", "size", "parity", "place")).alias("x")).select("word", "x.*")
-    obvious = _confirmed(docs, _meetings(leading, entries, percent), percent)
-    others = entries.join(obvious.hint("merge"), "first", "left_anti")
-    similar = obvious.union(_confirmed(docs, _meetings(entries, others, percent), percent))
+    drawn = sets.select(*columns, F.lit(0).alias("place"), F.lit(False).alias("known"), F.explode("drawn").alias("word"))
+    leading = drawn.groupBy("word").agg(F.min(F.struct(*columns, "place", "known")).alias("x")).select("word", "x.*")
+    obvious = _confirmed(docs, _meetings(leading, drawn, percent), percent)
+    known = F.col("found").isNotNull().alias("known")
+    entries = sets.join(obvious.withColumn("found", F.lit(True)), "first", "left").select(
+        *columns, known, F.posexplode("rarest").alias("place", "word")
+    )
+    similar = obvious.union(_confirmed(docs, _meetings(entries, entries, percent), percent))
     repeats = sets.select("set1", "set2", "first").join(similar.withColumn("similar", F.lit(True)), "first", "left")
     return (
         lines.join(repeats, ["set1", "set2"])
