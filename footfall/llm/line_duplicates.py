@@ -3,7 +3,7 @@
 An exact set-similarity join. The distinct words of each line are ordered by
 rarity over all documents. Two lines can only be similar if the first few, the
 rarest, of their words have one in common, so lines meet on these alone.
-Positions, lengths and two times 64 parities of each set rule out nearly all pairs that
+Positions, lengths and 128 parities of each set rule out nearly all pairs that
 meet by chance, and the full word sets decide.
 Lines of equal sets count as one on the way, however often they occur.
 
@@ -70,7 +70,7 @@ def _meetings(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
         # The words from the first common one on must suffice for the common part.
         .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
         # Each word that only one set has changes one parity at most.
-        .where(f"{100 + percent} * greatest(bit_count(parity0_a ^ parity0_b), bit_count(parity1_a ^ parity1_b)) <= {100 - percent} * (size_a + size_b)")
+        .where(f"{100 + percent} * (bit_count(parity0_a ^ parity0_b) + bit_count(parity1_a ^ parity1_b)) <= {100 - percent} * (size_a + size_b)")
         .select("first_a", "first_b").distinct()
     )
 
@@ -113,8 +113,8 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     lines = stored(
         _sorted_words(_lines(docs), ranks).where(size >= min_words).select(
             "doc_id", "line_no", F.xxhash64("words").alias("set1"), F.hash("words").alias("set2"), size.alias("size"),
-            # Whether the number of words with each value of six hash bits is odd, for two sets of six bits.
-            *(F.expr(f"aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, cast(shiftright(word, {6 * k}) & 63 as int)))")
+            # For each of 128 groups of words by hash, whether the set has an odd number of them, as two numbers of 64 bits.
+            *(F.expr(f"aggregate(words, 0L, (bits, word) -> if(word & 64 = {64 * k}, bits ^ shiftleft(1L, cast(word & 63 as int)), bits))")
               .alias(f"parity{k}") for k in (0, 1)),
             # Similar sets very likely share one of these three words.
             F.slice(F.sort_array(F.transform("words", lambda word: F.hash(word))), 1, 3).alias("drawn"),
