@@ -61,14 +61,17 @@ def _sorted_words(lines: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def _meetings(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """The pairs of lines, as first_a and first_b, that share a rare word and may be similar by all quick tests."""
-    columns = ("first", "size", "parity0", "parity1", "place", "known")
+    """The pairs of lines, as first_a and first_b, that share a rare word and may be similar by all quick tests.
+
+    A later line whose place is negative (-1 less the place) is known to be a repeat and meets no one.
+    """
+    columns = ("first", "size", "parity0", "parity1", "place")
     earlier, later = (side.select("word", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for side, x in ((earlier, "a"), (later, "b")))
     return (
-        earlier.join(later, "word").where("not known_b and first_a < first_b")
+        earlier.join(later, "word").where("place_b >= 0 and first_a < first_b")
         .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
         # The words from the first common one on must suffice for the common part.
-        .where(f"{100 + percent} * least(size_a - place_a, size_b - place_b) >= {percent} * (size_a + size_b)")
+        .where(f"{100 + percent} * least(size_a - greatest(place_a, -1 - place_a), size_b - place_b) >= {percent} * (size_a + size_b)")
         # Each word that only one set has changes one parity at most.
         .where(f"{100 + percent} * (bit_count(parity0_a ^ parity0_b) + bit_count(parity1_a ^ parity1_b)) <= {100 - percent} * (size_a + size_b)")
         .select("first_a", "first_b").distinct()
@@ -134,13 +137,14 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     columns = ["first", "size", "parity0", "parity1"]
     # Most repeats are similar to the first line that has one of their drawn words. Once these are known, only the other
     # lines must meet all earlier ones; so many lines that are all alike don't meet each other in pairs.
-    drawn = sets.select(*columns, F.lit(0).alias("place"), F.lit(False).alias("known"), F.explode("drawn").alias("word"))
-    leading = drawn.groupBy("word").agg(F.min(F.struct(*columns, "place", "known")).alias("x")).select("word", "x.*")
+    drawn = sets.select(*columns, F.lit(0).alias("place"), F.explode("drawn").alias("word"))
+    leading = drawn.groupBy("word").agg(F.min(F.struct(*columns, "place")).alias("x")).select("word", "x.*")
     obvious = _confirmed(docs, _meetings(leading, drawn, percent), percent)
-    known = F.col("found").isNotNull().alias("known")
     entries = sets.join(obvious.withColumn("found", F.lit(True)), "first", "left").select(
-        *columns, known, F.posexplode("rarest").alias("place", "word")
+        *columns, "found", F.posexplode("rarest").alias("place", "word")
     )
+    # Both sides of the last meeting have the same columns, so that they are shuffled once.
+    entries = entries.select(*columns, "word", F.when(F.col("found"), -1 - F.col("place")).otherwise(F.col("place")).alias("place"))
     similar = obvious.union(_confirmed(docs, _meetings(entries, entries, percent), percent))
     repeats = sets.select("set1", "set2", "first").join(similar.withColumn("similar", F.lit(True)), "first", "left")
     return (
