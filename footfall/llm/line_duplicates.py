@@ -143,7 +143,7 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     entries = sets.join(obvious.withColumn("found", F.lit(True)), "first", "left").select(
         *columns, "found", F.posexplode("rarest").alias("place", "word")
     )
-    # Both sides of the last meeting have the same columns, so that they are shuffled once.
+    # Known repeats are marked by a negative place, see _meetings.
     entries = entries.select(*columns, "word", F.when(F.col("found"), -1 - F.col("place")).otherwise(F.col("place")).alias("place"))
     similar = obvious.union(_confirmed(docs, _meetings(entries, entries, percent), percent))
     repeats = sets.select("set1", "set2", "first").join(similar.withColumn("similar", F.lit(True)), "first", "left")
