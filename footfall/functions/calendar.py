@@ -107,3 +107,10 @@ def time_key(ts: Column) -> Column:
 def date_key(d: Column) -> Column:
     """yyyymmdd key of a date."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+
+
+def fact_minute(date_id: str = "date_dim_id", time_id: str = "time_dim_id") -> F.Column:
+    """The minute that a date key (yyyymmdd) and a time key (HHMM) name, as a zoneless timestamp."""
+    return F.expr(
+        f"make_timestamp_ntz({date_id} div 10000, {date_id} div 100 % 100, {date_id} % 100, {time_id} div 100, {time_id} % 100, 0)"
+    )

@@ -270,6 +270,17 @@ def approx_landing_delay_quantiles(spark: SparkSession, source_dir: str) -> Data
     return _approx.approx_landing_delay_quantiles(read_table(spark, source_dir, "poll_log"))
 
 
+def device_outages(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, min_hours: float = 24) -> DataFrame:
+    """Long periods without a fact of a device, and whether polls were made meanwhile."""
+    return _quality.device_outages(_star_for(spark, source_dir, warehouse_dir), Landing.read(spark, source_dir).polls(), min_hours)
+
+
+def weather_code_transitions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Visitors per place in the hour after the weather code changes."""
+    landing = Landing.read(spark, source_dir)
+    return _quality.weather_code_transitions(_star_for(spark, source_dir, warehouse_dir), landing.polls(), landing.weather())
+
+
 def daily_weather_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily temperature range and mean over the weather responses of all polls."""
     return _quality.daily_weather_summary(

@@ -14,7 +14,7 @@ Validation comes before deduplication, so a broken record never claims a key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -27,7 +27,6 @@ from footfall.functions.numbers import (
 )
 from footfall.functions.reading_time import parse_reading_time
 from footfall.functions.weather import UNDEFINED_WEATHER, describe_weather_codes
-from footfall.operators.joins import bounded_broadcast
 from footfall.sources.landing import Landing
 
 BAD_TIMESTAMP = "bad_timestamp"
@@ -64,7 +63,7 @@ def enrich_readings(landing: Landing, context: DataFrame | None = None) -> DataF
     """
     context = poll_context(landing) if context is None else context
     records = fill_direction_counts(landing.records())
-    joined = records.join(bounded_broadcast(context), "poll_id", "left")
+    joined = records.join(context, "poll_id", "left")
     return joined.select(
         "poll_id", "pos", "nodeid", "name", "counter", "time", "iso_time", "ltr", "rtl",
         "temperature", "windspeed", "weathercode",
@@ -116,38 +115,27 @@ def type_records(records: DataFrame) -> DataFrame:
     return typed.withColumn("record_ok", ok)
 
 
-def first_positions(typed: DataFrame) -> DataFrame:
-    """The first position per (poll, node id, time value) among records that pass their own checks.
+def with_first_position(typed: DataFrame) -> DataFrame:
+    """Add first_pos: the first position of the record's poll, node id and time value that passes its own checks.
 
     Whether a record passes every earlier check depends on its poll's weather
     too, but a poll with unusable weather rejects all of its records, so
     within a poll that can stage anything this is the first valid record.
-    The aggregate combines on the map side, so a key repeated many times costs
-    one row per task before the shuffle.
     """
-    return (
-        typed.filter(F.col("record_ok"))
-        .groupBy("poll_id", "nodeid", "time_value")
-        .agg(F.min("pos").alias("first_pos"))
-    )
+    same_key = Window.partitionBy("poll_id", "nodeid", "time_value")
+    return typed.withColumn("first_pos", F.min(F.when(F.col("record_ok"), F.col("pos"))).over(same_key))
 
 
 def check_readings(landing: Landing, context: DataFrame | None = None) -> DataFrame:
     """Every delivered record with typed values, its poll's weather and its staging reject reason.
 
-    The duplicate test is joined back from `first_positions` on the records
-    alone, then the poll context is joined once; adaptive execution splits a
-    skewed join partition (a hot poll or key) across tasks.
+    The records are shuffled once, by poll: copies, the duplicate test and the
+    join to the poll's context all work within a poll.
     """
     c = F.col
     context = poll_context(landing) if context is None else context
-    # The context has one row per poll; broadcast it when the count check allows,
-    # so the readings are not shuffled a second time for this join.
-    context = bounded_broadcast(context)
-    typed = type_records(landing.records())
-    firsts = first_positions(typed)
-    keyed = typed.join(firsts, ["poll_id", "nodeid", "time_value"], "left")
-    joined = keyed.join(context, "poll_id", "left")
+    records = landing.sensor_records.drop("extra").repartition("poll_id").distinct()
+    joined = with_first_position(type_records(records)).join(context, "poll_id", "left")
     typed_weather = joined.select(
         "*",
         number_value(c("temperature")).alias("temperature_value"),

@@ -27,7 +27,6 @@ from footfall import schemas
 from footfall.functions.calendar import date_key, time_key
 from footfall.functions.numbers import round_half_away
 from footfall.operators.dimensions import DEFAULT_CALENDAR, Calendar
-from footfall.operators.joins import bounded_broadcast
 from footfall.operators.keys import assign_surrogate_keys
 
 UNKNOWN_DEVICE = "unknown_device"
@@ -85,7 +84,7 @@ def lookup_device_key(staged: DataFrame, d_device: DataFrame) -> DataFrame:
 
     The register refuses repeated node ids, so the join cannot repeat a reading.
     """
-    devices = bounded_broadcast(d_device.select(F.col("device_node_id").alias("_node"), "device_dim_id"))
+    devices = d_device.select(F.col("device_node_id").alias("_node"), "device_dim_id")
     return staged.join(devices, F.col("nodeid") == F.col("_node"), "left").drop("_node")
 
 
@@ -107,12 +106,12 @@ def lookup_time_key(staged: DataFrame) -> DataFrame:
 
 def lookup_weather_key(staged: DataFrame, d_weather: DataFrame) -> DataFrame:
     """Add weather_dim_id: the member with exactly the reading's temperature, wind speed and code."""
-    members = bounded_broadcast(d_weather.select(
+    members = d_weather.select(
         F.col("temperature").alias("_w_temperature"),
         F.col("wind_speed").alias("_w_wind_speed"),
         F.col("weather_code").alias("_w_weather_code"),
         "weather_dim_id",
-    ))
+    )
     keyed = _weather_values(staged).join(members, ["_w_temperature", "_w_wind_speed", "_w_weather_code"], "left")
     return keyed.drop("_w_temperature", "_w_wind_speed", "_w_weather_code")
 

@@ -3,9 +3,8 @@
 Every report takes a star (stored or derived) and returns a lazy DataFrame.
 Reports group by the device dimension's `device_name`, never by the name a
 payload sent, and add `counter` up as stored. The date and time dimensions
-have a fixed size and are broadcast; the device and weather dimensions are
-broadcast after a row-count check (once per star), and joined by the planner's
-choice past the limit.
+have a fixed size and are broadcast; how the device and weather dimensions are
+joined is left to the planner, which knows their size in bytes.
 """
 
 from __future__ import annotations
@@ -13,20 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import dimension
-
 # Defaults of the day-level reports: the two dense days of the feed.
 MONDAY_ID = 20231016
 TUESDAY_ID = 20231017
 
 
 def _with_device_name(facts: DataFrame, star) -> DataFrame:
-    devices = dimension(star, "d_device").select("device_dim_id", "device_name")
+    devices = star.d_device.select("device_dim_id", "device_name")
     return facts.join(devices, "device_dim_id")
 
 
 def _with_temperature(facts: DataFrame, star, *extra: str) -> DataFrame:
-    members = dimension(star, "d_weather").select("weather_dim_id", "temperature", *extra)
+    members = star.d_weather.select("weather_dim_id", "temperature", *extra)
     return facts.join(members, "weather_dim_id")
 
 
@@ -227,7 +224,7 @@ def visitors_by_temperature(star) -> DataFrame:
 
 def visitors_by_weather_condition(star) -> DataFrame:
     """Visitors and facts per device name and weather description."""
-    members = dimension(star, "d_weather").select("weather_dim_id", "weather_code_desc")
+    members = star.d_weather.select("weather_dim_id", "weather_code_desc")
     joined = _with_device_name(star.facts.join(members, "weather_dim_id"), star)
     return joined.groupBy("device_name", "weather_code_desc").agg(_visitors(), _n_readings())
 

@@ -76,10 +76,6 @@ STEPS = [
     "stage", "weather_members", "fact_stage", "fact_rejects", "facts", "history", "clear_staging",
 ]
 
-# Largest number of distinct partition values a batch may touch for its
-# anti-joins to be limited to those partitions; past it they read the table.
-PRUNE_LIMIT = 20_000
-
 
 class StopAfter(Exception):
     """Raised by a load asked to stop after a given step (for recovery drills)."""
@@ -101,12 +97,13 @@ def _in_range(df: DataFrame, poll_range: tuple[int, int] | None) -> DataFrame:
     return df.filter(F.col("poll_id").between(*poll_range))
 
 
-def _values(df: DataFrame, column: str, limit: int = PRUNE_LIMIT) -> list | None:
-    """Distinct values of a low-cardinality column (dates), or None past `limit`."""
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows if r[0] is not None]
+def _span(df: DataFrame, column: str) -> tuple:
+    """Smallest and largest value of a column (one aggregate row); None twice if it has none."""
+    return tuple(df.agg(F.min(column), F.max(column)).head())
+
+
+def _month_span(dates: tuple) -> tuple:
+    return tuple(None if d is None else d.year * 100 + d.month for d in dates)
 
 
 @dataclass
@@ -189,11 +186,9 @@ class Warehouse:
 
     # -- the load ----------------------------------------------------------------
 
-    def _keys_in(self, name: str, column: str, values: list | None) -> DataFrame:
-        df = self.read(name)
-        if values is not None:
-            df = df.filter(F.col(column).isin(values))
-        return df
+    def _keys_in(self, name: str, column: str, span: tuple) -> DataFrame:
+        """The rows of the partitions from the first to the last of `span`, and those without a value."""
+        return self.read(name).filter(F.col(column).between(*map(F.lit, span)) | F.col(column).isNull())
 
     def stage(self, landing: Landing) -> None:
         """Load staging: validate the batch; append its rejects and staged rows not written before."""
@@ -201,8 +196,8 @@ class Warehouse:
             "poll_date", F.to_date("polled_at"))
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            dates = _values(checked, "poll_date")
-            months = None if dates is None else sorted({d.year * 100 + d.month for d in dates})
+            dates = _span(checked, "poll_date")
+            months = _month_span(dates)
             polls = _poll_range(checked)
             seen = (
                 _in_range(self._keys_in("reading_history", "poll_date", dates), polls).select("poll_id", "pos")
@@ -247,11 +242,10 @@ class Warehouse:
 
     # -- refresh steps; each appends only what it does not find written -------
 
-    def _staged_polls(self, staged: DataFrame) -> tuple[DataFrame, list | None, list | None, tuple | None]:
+    def _staged_polls(self, staged: DataFrame) -> tuple[DataFrame, tuple, tuple, tuple | None]:
         polls = staged.select("poll_id", F.to_date("polled_at").alias("poll_date")).distinct()
-        dates = _values(polls, "poll_date")
-        months = None if dates is None else sorted({d.year * 100 + d.month for d in dates})
-        return polls, dates, months, _poll_range(polls)
+        dates = _span(polls, "poll_date")
+        return polls, dates, _month_span(dates), _poll_range(polls)
 
     def merge_weather_dimension(self, staged: DataFrame) -> None:
         """Append weather combinations of staging not yet in d_weather, numbered after the stored ones."""
@@ -278,8 +272,7 @@ class Warehouse:
     def merge_facts(self, stage: DataFrame) -> None:
         """Append the first loadable reading of each device, date and minute not yet in the fact table."""
         candidates = star.fact_candidates(stage)
-        fact_dates = _values(candidates, "date_dim_id")
-        existing = self._keys_in("fact_footfall", "date_dim_id", fact_dates)
+        existing = self._keys_in("fact_footfall", "date_dim_id", _span(candidates, "date_dim_id"))
         self._write(star.new_facts(candidates, existing), "fact_footfall", "append")
 
     def append_history(self, staged: DataFrame, dates, poll_range) -> None:

@@ -9,7 +9,8 @@ responses, so a poll is never split between files or micro-batches:
 
 Every value inside the responses is read as text (a JSON number becomes its
 text), so nothing is lost or mistyped at the edge; typing happens in
-validation. The readers use a declared schema, never inference.
+validation. The readers use a declared schema, never inference. Fields of a
+sensor record that no column is declared for are kept together in `extra`.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ POLL_PAYLOAD = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("polled_at", T.StringType()),
     T.StructField("sensors", T.StructType([
-        T.StructField("data", T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in SENSOR_FIELDS]))),
+        T.StructField("data", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
     ])),
     T.StructField("weather", T.StructType([
         T.StructField("current_weather", T.StructType([T.StructField(n, T.StringType()) for n in WEATHER_FIELDS])),
@@ -41,11 +42,17 @@ def read_poll_payloads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def sensor_rows(payloads: DataFrame) -> DataFrame:
-    """One row per element of each poll's `data` array: poll_id, pos (index from 0) and the fields as text."""
+    """One row per element of each poll's `data` array: poll_id, pos (index from 0) and the fields as text.
+
+    `extra` is the text sent under that name; where there is none, it holds the
+    undeclared fields as a JSON object of texts.
+    """
     exploded = payloads.select("poll_id", F.posexplode("sensors.data").alias("pos", "rec"))
-    return exploded.select(
-        "poll_id", F.col("pos").cast("int").alias("pos"), *[F.col(f"rec.{n}").alias(n) for n in SENSOR_FIELDS]
-    )
+    rec = F.col("rec")
+    undeclared = F.map_filter(rec, lambda name, _: ~name.isin(SENSOR_FIELDS))
+    as_json = F.when(F.size(undeclared) > 0, F.to_json(undeclared, {"ignoreNullFields": "false"}))
+    fields = {n: rec[n] for n in SENSOR_FIELDS} | {"extra": F.coalesce(rec["extra"], as_json)}
+    return exploded.select("poll_id", F.col("pos").cast("int").alias("pos"), *[c.alias(n) for n, c in fields.items()])
 
 
 def weather_rows(payloads: DataFrame) -> DataFrame:

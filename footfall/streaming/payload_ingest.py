@@ -47,8 +47,12 @@ def landing_of_lines(lines: DataFrame, register: DataFrame, codes: DataFrame) ->
         "poll_id", "collector", F.col("polled_at").try_cast("timestamp_ntz").alias("polled_at"),
         landed.alias("landed_at"), "sensor_status", "weather_status",
     )
+    # A line without landed_at that lands twice has two file times; the poll landed at the earlier one.
+    earliest = poll_log.groupBy("poll_id").agg(
+        F.min(F.struct("landed_at", "collector", "polled_at", "sensor_status", "weather_status")).alias("first")
+    ).select("poll_id", "first.*")
     return Landing(
-        poll_log=poll_log.select(*[F.col(f.name).cast(f.dataType) for f in schemas.POLL_LOG.fields]),
+        poll_log=earliest.select(*[F.col(f.name).cast(f.dataType) for f in schemas.POLL_LOG.fields]),
         sensor_records=sensor_rows(lines),
         weather_responses=weather_rows(lines),
         device_register=register,

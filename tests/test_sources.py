@@ -81,6 +81,26 @@ def test_raw_archive_round_trip_and_replay(spark, scratch):
     assert read_archive(spark, path, RAW_ARCHIVE).columns == RAW_COLUMNS + ["stamp", "poll_date"]
 
 
+def test_rewritten_poll_replaces_its_archived_rows(spark, scratch):
+    # Made-up polls: poll 1 lands again with other text and one record less; the others stay.
+    record = lambda poll, pos, name: (poll, pos, "AA01", name, "7", "1", "n/a", None, None, None)
+    minute = lambda text, poll: (poll, "c1", golden.ts(text) if text else None, golden.ts("10:01:02"), 200, 200)
+    polls = spark.createDataFrame([minute("10:01:00", 1), minute("10:13:00", 2), minute(None, 3), minute(None, 4)], schemas.POLL_LOG)
+    archive = lambda *found: archive_raw_csv(spark, spark.createDataFrame(found, schemas.SENSOR_RECORDS), polls, f"{scratch}/archive")
+    archive(record(1, 0, "old"), record(1, 1, "old"), record(2, 0, "other"), record(3, 0, "undated"))
+    back = archive(record(1, 0, "new"), record(4, 0, "undated"))
+    assert sorted((r.poll_id, r.pos, r.name) for r in back.collect()) == [
+        (1, 0, "new"), (2, 0, "other"), (3, 0, "undated"), (4, 0, "undated")]
+
+
+def test_undeclared_payload_fields_are_kept(spark, scratch):
+    # Made-up records with fields that no column is declared for.
+    data = [{"nodeid": "AA01", "battery": 81, "fw": {"v": [1, 2]}}, {"nodeid": "AA02", "extra": "as sent", "battery": 5}, {"nodeid": "AA03"}]
+    _write_lines(f"{scratch}/landing", [{"poll_id": 1, "sensors": {"data": data}}])
+    extra = [r.extra for r in scan_sensor_payloads(spark, f"{scratch}/landing").orderBy("pos").collect()]
+    assert json.loads(extra[0]) == {"battery": "81", "fw": '{"v": [1, 2]}'} and extra[1:] == ["as sent", None]
+
+
 def test_jdbc_copy_in_embedded_database(spark):
     spread = [(d, 20230110 + i % 4 * 300, t, w, c, l, r) for i, (d, _, t, w, c, l, r) in enumerate(golden.EXPECTED_FACTS)]
     facts = spark.createDataFrame(spread, schemas.FACT)

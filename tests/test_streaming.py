@@ -122,3 +122,26 @@ def test_poll_line_stream_equals_batch(spark, scratch):
     assert _facts(wh.facts()) == sorted(golden.EXPECTED_FACTS, key=repr)
     assert [(r.poll_id, r.pos) for r in wh.history().orderBy("id").collect()] == golden.EXPECTED_HISTORY_ORDER
     assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
+
+
+def test_records_that_land_after_their_poll_are_loaded(spark, scratch):
+    landing_dir, args = f"{scratch}/landing", (f"{scratch}/wh", f"{scratch}/ckpt")
+    _land(spark, landing_dir, GROUPS[:1])
+    records = golden.golden_landing(spark).sensor_records
+    records.where("poll_id <> 101").write.mode("overwrite").parquet(f"{landing_dir}/sensor_records.parquet")
+    run_ingest_until_caught_up(spark, landing_dir, *args)
+    records.where("poll_id = 101").write.mode("append").parquet(f"{landing_dir}/sensor_records.parquet")
+    _land(spark, landing_dir, GROUPS[1:], start=1)
+    wh = run_ingest_until_caught_up(spark, landing_dir, *args).warehouse
+    assert {(r.poll_id, r.pos) for r in wh.history().collect()} == set(golden.EXPECTED_HISTORY_ORDER)
+    assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
+
+
+def test_undated_line_that_lands_twice_is_one_poll(spark):
+    from footfall.streaming.payload_ingest import POLL_LINE, landing_of_lines
+
+    # Made-up lines: one poll in two files.
+    line = (7, "2023-10-17T10:01:00", None, None, None, "c1", 200, 200)
+    lines = spark.createDataFrame([line, line], POLL_LINE).withColumn(
+        "_file_time", F.timestamp_seconds(1_700_000_000 + F.monotonically_increasing_id()))
+    assert landing_of_lines(lines, None, None).polls().count() == 1
