@@ -24,6 +24,7 @@ from footfall.plans import approx as _approx
 from footfall.plans import models as _models
 from footfall.plans import quality as _quality
 from footfall.plans import reports as _reports
+from footfall.plans import waiting as _waiting
 from footfall.plans.star import DerivedStar, StoredStar
 from footfall.plans.warehouse import STEPS, StopAfter, Warehouse, batches_in_arrival_order
 from footfall.session import new_work_dir
@@ -185,6 +186,21 @@ def audit_star_constraints(spark: SparkSession, source_dir: str, warehouse_dir:
     return _audit({n: wh.read(n) for n in names})
 
 
+def recover_missing_weather(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse, then the readings whose poll had no weather, with the closest poll's; returns the facts this adds."""
+    wh = load_warehouse(spark, source_dir, warehouse_dir)
+    return _waiting.recover_missing_weather(wh, Landing.read(spark, source_dir))
+
+
+def load_legacy_archive(spark: SparkSession, archive_dir: str, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load one CSV file per poll into a new warehouse, with the register and weather codes of `source_dir`; returns the fact table."""
+    from footfall.sources.legacy_archive import read_legacy_archive
+
+    wh = _new_warehouse(spark, source_dir, warehouse_dir)
+    wh.load(read_legacy_archive(spark, archive_dir, *(read_table(spark, source_dir, n) for n in ("device_register", "weather_codes"))))
+    return wh.facts()
+
+
 # ---- reports on the loaded star -------------------------------------------------------
 
 
@@ -255,6 +271,7 @@ reject_summary = _report(_quality.reject_summary)
 late_reading_report = _report(_quality.late_reading_report)
 correction_conflicts = _report(_quality.correction_conflicts)
 counter_spike_flags = _report(_quality.counter_spike_flags)
+calibrate_wifi_by_radar = _report(_quality.calibrate_wifi_by_radar)
 approx_distinct_readings = _report(_approx.approx_distinct_readings)
 approx_daily_active_devices = _report(_approx.approx_daily_active_devices)
 approx_counter_quantiles = _report(_approx.approx_counter_quantiles)
@@ -323,6 +340,13 @@ def archive_enriched_csv(spark: SparkSession, source_dir: str, archive_dir: str
     return write(spark, _readings.enrich_readings(landing), landing.polls(), path)
 
 
+def publish_flat_facts(spark: SparkSession, source_dir: str, flat_dir: str | None = None, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish every fact with its place, time, calendar and weather as one flat table; returns it read back."""
+    from footfall.plans.flat_facts import publish_flat_facts as publish
+
+    return publish(_star_for(spark, source_dir, warehouse_dir), flat_dir or new_work_dir(spark, "flat-facts"))
+
+
 def export_facts_jdbc(spark: SparkSession, source_dir: str, url: str | None = None, table: str = "fact_footfall",
                       warehouse_dir: str | None = None) -> DataFrame:
     """Load the warehouse, append its facts to a database table and read them back by quarter.

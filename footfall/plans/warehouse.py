@@ -56,6 +56,11 @@ TABLES = {
     "reading_history": (schemas.STORED_HISTORY, "poll_date"),
     "fact_footfall_rebuilt": (schemas.FACT, "date_dim_id"),
     "key_marks": (schemas.KEY_MARKS, None),
+    # Copies that a table is replaced from; empty except while that happens.
+    "staging_rejects_revised": (schemas.STORED_REJECTS, "poll_month"),
+    "fact_rejects_revised": (schemas.STORED_REJECTS, "poll_month"),
+    "fact_footfall_compacted": (schemas.FACT, "date_dim_id"),
+    "reading_history_compacted": (schemas.STORED_HISTORY, "poll_date"),
 }
 
 INIT_TABLES = ["d_date", "d_time", "d_device", "d_weather", "fact_footfall", "staged_readings", "reading_history"]
@@ -143,7 +148,8 @@ class Warehouse:
 
     # -- writing ---------------------------------------------------------------
 
-    def _write(self, df: DataFrame, name: str, mode: str) -> None:
+    def write(self, df: DataFrame, name: str, mode: str) -> None:
+        """Write a table's columns of df, in the table's types and partitions."""
         schema, partition = TABLES[name]
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         writer = out
@@ -163,7 +169,7 @@ class Warehouse:
     def _write_all(self, writes: list[tuple[DataFrame, str, str]]) -> None:
         """Run independent writes as concurrent Spark jobs (they share the executors)."""
         with ThreadPoolExecutor(max_workers=max(1, min(4, len(writes)))) as pool:
-            for done in [pool.submit(self._write, *w) for w in writes]:
+            for done in [pool.submit(self.write, *w) for w in writes]:
                 done.result()
 
     def init(self, register: DataFrame) -> DataFrame:
@@ -238,7 +244,7 @@ class Warehouse:
         marks = self._marks()
         marks[name] = self.last_id(name, key)
         rows = sorted(marks.items())
-        self._write(self.spark.createDataFrame(rows, schemas.KEY_MARKS), "key_marks", "overwrite")
+        self.write(self.spark.createDataFrame(rows, schemas.KEY_MARKS), "key_marks", "overwrite")
 
     # -- refresh steps; each appends only what it does not find written -------
 
@@ -252,7 +258,7 @@ class Warehouse:
         d_weather = self.read("d_weather")
         last = self.last_id("d_weather", "weather_dim_id")
         members = star.new_weather_members(staged, d_weather, last)
-        self._write(members, "d_weather", "append")
+        self.write(members, "d_weather", "append")
         self._mark("d_weather", "weather_dim_id")
 
     def replace_fact_stage(self, staged: DataFrame) -> None:
@@ -260,32 +266,65 @@ class Warehouse:
         stage = star.build_fact_stage(
             staged, self.read("d_device"), self.read("d_weather"), self.calendar, carry=("landed_at",)
         )
-        self._write(stage, "fact_footfall_stage", "overwrite")
+        self.write(stage, "fact_footfall_stage", "overwrite")
 
     def write_fact_rejects(self, stage: DataFrame, polls: DataFrame, months, poll_range) -> None:
         """Append stage rows that cannot become facts, with their reason."""
         rejects = star.fact_rejects(stage).join(polls, "poll_id").withColumn("poll_month", _month(F.col("poll_date")))
         stored = _in_range(self._keys_in("fact_rejects", "poll_month", months), poll_range)
-        self._write(rejects.join(stored.select("poll_id", "pos"), ["poll_id", "pos"], "left_anti"),
+        self.write(rejects.join(stored.select("poll_id", "pos"), ["poll_id", "pos"], "left_anti"),
                     "fact_rejects", "append")
 
     def merge_facts(self, stage: DataFrame) -> None:
         """Append the first loadable reading of each device, date and minute not yet in the fact table."""
         candidates = star.fact_candidates(stage)
         existing = self._keys_in("fact_footfall", "date_dim_id", _span(candidates, "date_dim_id"))
-        self._write(star.new_facts(candidates, existing), "fact_footfall", "append")
+        self.write(star.new_facts(candidates, existing), "fact_footfall", "append")
 
     def append_history(self, staged: DataFrame, dates, poll_range) -> None:
         """Append staged readings not yet in the history, with ids in arrival order."""
         history = self.read("reading_history")
         existing = _in_range(self._keys_in("reading_history", "poll_date", dates), poll_range)
         rows = star.new_history(staged, existing, self.last_id("reading_history", "id"))
-        self._write(rows.withColumn("poll_date", F.to_date("polled_at")), "reading_history", "append")
+        self.write(rows.withColumn("poll_date", F.to_date("polled_at")), "reading_history", "append")
         self._mark("reading_history", "id")
 
+    def clear(self, name: str) -> None:
+        """Empty a table, keeping its schema."""
+        self.write(self._empty(name), name, "overwrite")
+
     def clear_staging(self) -> None:
-        """Empty staging, keeping its schema."""
-        self._write(self._empty("staged_readings"), "staged_readings", "overwrite")
+        self.clear("staged_readings")
+
+    # -- later changes -------------------------------------------------------------
+
+    def add_members(self, register: DataFrame, calendar: Calendar) -> None:
+        """Add the devices and days not yet in the dimensions; stored ones keep their attributes."""
+        columns = schemas.D_DEVICE.fieldNames()
+        devices = self.read("d_device")
+        new = register.select(*columns).join(devices, "device_dim_id", "left_anti").select(*columns)
+        # Fails if a node id would appear twice.
+        build_device_dimension(devices.unionByName(new))
+        self.write(new, "d_device", "append")
+        days = build_date_dimension(self.spark, calendar)
+        self.write(days.join(self.read("d_date"), "date_dim_id", "left_anti"), "d_date", "append")
+        self.calendar = calendar
+
+    def revise_rejects(self, name: str, outcomes: DataFrame) -> None:
+        """Give rejects that were tested again their new reason, and take out those without one.
+
+        `outcomes` has poll_id, pos and new_reason of the tested records. The new
+        list is written in full before it replaces the old one.
+        """
+        tested = outcomes.select("poll_id", "pos", "new_reason", F.lit(True).alias("tested"))
+        revised = (
+            self.read(name).join(tested, ["poll_id", "pos"], "left")
+            .withColumn("reject_reason", F.when(F.col("tested"), F.col("new_reason")).otherwise(F.col("reject_reason")))
+            .where("reject_reason is not null")
+        )
+        self.write(revised, f"{name}_revised", "overwrite")
+        self.write(self.read(f"{name}_revised"), name, "overwrite")
+        self.clear(f"{name}_revised")
 
     def refresh(self, stop_after: str | None = None) -> DataFrame:
         """Move staging into the star, in the order of STEPS; returns table counts."""
@@ -326,8 +365,8 @@ class Warehouse:
         leaves the fact table as it was. The fact table is then overwritten from
         that written copy, not from the (longer) rebuild plan.
         """
-        self._write(rebuilt, "fact_footfall_rebuilt", "overwrite")
-        self._write(self.read("fact_footfall_rebuilt"), "fact_footfall", "overwrite")
+        self.write(rebuilt, "fact_footfall_rebuilt", "overwrite")
+        self.write(self.read("fact_footfall_rebuilt"), "fact_footfall", "overwrite")
         return self.facts()
 
     def load(self, landing: Landing, stop_after: str | None = None) -> DataFrame:
