@@ -68,10 +68,11 @@ def _meetings(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
     columns = ("first", "size", "parity0", "parity1", "place")
     earlier, later = (side.select("word", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for side, x in ((earlier, "a"), (later, "b")))
     return (
-        earlier.join(later, "word").where("place_b >= 0 and first_a < first_b")
+        earlier.join(later, "word").where("first_a < first_b")
         .where(f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
-        # The words from the first common one on must suffice for the common part.
-        .where(f"{100 + percent} * least(size_a - greatest(place_a, -1 - place_a), size_b - place_b) >= {percent} * (size_a + size_b)")
+        # The words from the first common one on must suffice for the common part; known repeats count as having none. A test
+        # of place_b alone would be moved below the join, and the entries then be shuffled once for each side.
+        .where(f"{100 + percent} * least(size_a - greatest(place_a, -1 - place_a), if(place_b < 0, 0, size_b - place_b)) >= {percent} * (size_a + size_b)")
         # Each word that only one set has changes one parity at most.
         .where(f"{100 + percent} * (bit_count(parity0_a ^ parity0_b) + bit_count(parity1_a ^ parity1_b)) <= {100 - percent} * (size_a + size_b)")
         .select("first_a", "first_b").distinct()
