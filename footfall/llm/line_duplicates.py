@@ -49,15 +49,20 @@ def _lines(docs: DataFrame):
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _sorted_words(lines: DataFrame, ranks: bytes) -> DataFrame:
-    """Replace `line` by `words`: its distinct words as numbers that sort by rarity."""
+def _sorted_words(lines: DataFrame, ranks: bytes, min_words: int) -> DataFrame:
+    """Replace `line` by `hashes`, its distinct words as numbers, and `words`, numbers that sort by rarity.
+
+    Lines of fewer than min_words distinct words are left out.
+    """
     def ranked(word):
         group = F.shiftrightunsigned(word, 64 - _GROUP_BITS).cast("int")
         rank = F.ascii(F.substring(F.lit(ranks), group + 1, 1).cast("string")).cast("long")
         return F.shiftleft(rank, _RANK_SHIFT).bitwiseOR(F.shiftrightunsigned(word, 64 - _RANK_SHIFT))
 
-    hashes = lines.withColumn("words", F.array_distinct(F.expr(_word_hashes("line")))).drop("line")
-    return hashes.withColumn("words", F.sort_array(F.transform("words", ranked)))
+    # The filter can't move below an explode; below a plain projection it would find all words once more.
+    found = F.explode(F.array(F.array_distinct(F.expr(_word_hashes("line")))))
+    sets = lines.select("doc_id", "line_no", found.alias("hashes")).where(F.size("hashes") >= min_words)
+    return sets.withColumn("words", F.sort_array(F.transform("hashes", ranked)))
 
 
 def _meetings(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
@@ -115,13 +120,13 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     ranks = _word_ranks(docs)
     size = F.size("words")
     lines = stored(
-        _sorted_words(_lines(docs), ranks).where(size >= min_words).select(
+        _sorted_words(_lines(docs), ranks, min_words).select(
             "doc_id", "line_no", F.xxhash64("words").alias("set1"), F.hash("words").alias("set2"), size.alias("size"),
             # For each of 128 groups of words by hash, whether the set has an odd number of them, as two numbers of 64 bits.
             *(F.expr(f"aggregate(words, 0L, (bits, word) -> if(word & 64 = {64 * k}, bits ^ shiftleft(1L, cast(word & 63 as int)), bits))")
               .alias(f"parity{k}") for k in (0, 1)),
             # Similar sets very likely share one of these three words.
-            F.slice(F.sort_array(F.transform("words", lambda word: F.hash(word))), 1, 3).alias("drawn"),
+            F.transform(F.slice(F.sort_array("hashes"), 1, 3), lambda word: F.hash(word)).alias("drawn"),
             # Similar sets share a word among the first size - needed + 1, with needed = percent of size. Numbers
             # of 32 bits suffice to meet on.
             F.transform(
