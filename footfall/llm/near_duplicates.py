@@ -3,9 +3,10 @@
 Signatures are min-max hashes: each permutation of the hash space gives two
 values, the smallest and the largest shingle under it, so that half the
 permutations do. Bands of values bring similar documents into buckets. In a
-bucket, each document is compared with the first and the last one only, never
-with all others: documents that are similar to each other meet in many buckets
-with different firsts and lasts. Every link is confirmed on the full sets.
+bucket, each document is first compared with the first and the last one only,
+which links most large groups. Where a bucket's documents are still in several
+groups, more and more of them are compared with those of other groups, until it
+is one group or no pair is left. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -110,6 +111,58 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar."""
+    sizes = sets.select("doc_id", "size")
+    # Sets whose sizes differ too much can't be similar; they go before any set is moved.
+    likely = (
+        pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
+    )
+    return (
+        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
+        .mapInArrow(lambda batches: _similar(batches, percent), pairs.schema)
+    )
+
+
+def _join_rest(rest: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components (id, component) after all pairs of `rest` (doc_id, band) that share a band are linked or ruled out.
+
+    Each round compares some documents of each bucket with all that are in other
+    components. They are chosen outside the bucket's largest component, so a
+    large group never meets itself, and their number grows eightfold: the links
+    found early spare most of the later pairs.
+    """
+    chosen = 8
+    while True:
+        placed = rest.select("doc_id", "band").join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+            "doc_id", "band", F.coalesce("component", "doc_id").alias("component")
+        )
+        parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        split = parts.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+        rest = stored(
+            placed.join(split.select("band", F.col("main.component").alias("main"), (F.col("n") - F.col("main.n")).alias("others")), "band"),
+            "open-buckets",
+        )
+        most = rest.agg(F.max("others")).head()[0]
+        if most is None:
+            return components
+        # A number from 0 to 1 for each document decides when its turn comes.
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+        some = rest.where((F.col("component") != F.col("main")) & (turn * F.col("others") < chosen))
+        pairs = (
+            some.select("band", F.col("doc_id").alias("one"), F.col("component").alias("its"))
+            .join(rest.select("band", "doc_id", "component"), "band").where("component <> its")
+            .select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b")).distinct()
+        )
+        links = _links(stored(pairs, "pairs"), sets, percent)
+        components = connected_components(components.toDF("a", "b").union(links))
+        if most <= chosen:
+            return components
+        chosen *= 8
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents that are linked, directly or through others, by nearly equal texts.
 
@@ -142,7 +195,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     )
     leaders = members.where("doc_id = class_id").select("doc_id")
     buckets = known.join(leaders, "doc_id").select("doc_id", F.explode("bands").alias("band"))
-    ends = buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    ends = (
+        buckets.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n"))
+        .where("low < high")
+    )
     pairs = (
         buckets.join(ends, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
         .where("doc_id <> other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
@@ -158,18 +214,10 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         ).dropDuplicates(["doc_id"]),
         "shingles",
     )
-    sizes = sets.select("doc_id", "size")
-    # Sets whose sizes differ too much can't be similar; they go before any set is moved.
-    likely = (
-        pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
-    )
-    links = (
-        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
-        .mapInArrow(lambda batches: _similar(batches, percent), pairs.schema)
-    )
-    components = connected_components(links).select(F.col("id").alias("class_id"), "component")
+    components = connected_components(_links(pairs, sets, percent))
+    # The first and the last one of each bucket have met all others.
+    rest = buckets.join(ends.where("n > 3"), "band").where("doc_id <> low and doc_id <> high")
+    components = _join_rest(rest, components, sets, percent).select(F.col("id").alias("class_id"), "component")
     groups = members.join(components, "class_id", "left").select(
         "doc_id", F.coalesce("component", "class_id").alias("component")
     )

@@ -46,6 +46,32 @@ def test_equals_comparison_of_all_pairs(spark):
         assert found == grouped_directly(docs, size, 80)
 
 
+def test_links_in_the_middle_of_a_large_family(spark):
+    """One template with a few differing fields: most pairs are just too different, some are not (made up for the test)."""
+    rng = random.Random(5)
+    docs = []
+    for doc_id in range(1500):
+        fields = [f"f{k}v{rng.randrange(60)}" for k in range(14)]
+        docs.append((doc_id, " ".join([f"common{k}" for k in range(86)] + fields)))
+    sets = [frozenset(text.split()[86:]) for _, text in docs]
+    component = list(range(len(docs)))
+
+    def top(x):
+        while component[x] != x:
+            x = component[x]
+        return x
+
+    for b in range(len(docs)):
+        for a in range(b):
+            common = 86 + len(sets[a] & sets[b])
+            if 100 * common >= 80 * (200 - common):
+                low, high = sorted((top(a), top(b)))
+                component[high] = low
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(df, 1).collect()}
+    assert found == {doc_id: top(doc_id) for doc_id in range(len(docs))}
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "same text here"), (4, "same text here"), (4, "same text here")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in group_near_duplicates(df).collect())
