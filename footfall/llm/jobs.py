@@ -69,7 +69,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the numbers of the lines that nearly repeat an earlier line."""
     docs = read(spark, folder, "documents")
-    lines = find_repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
+    lines = find_repeated_lines(docs, min_words=1).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
     removed = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return docs.select("doc_id").join(lines, "doc_id", "left").select(
         "doc_id", F.size(removed).cast("long").alias("n_removed"), removed.alias("removed_lines")

@@ -112,7 +112,7 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     smaller or, in one document, its number. Similar means that at least
     `percent` per cent (over 50) of the two lines' distinct words are common to both.
     Lines of fewer than `min_words` distinct words are neither found nor
-    compared: headings and brackets repeat by nature. Null and empty texts have
+    compared; with 1, all lines with words take part. Null and empty texts have
     no such lines. Rows without a doc_id are left out; rows that repeat a doc_id
     with its text don't repeat each other's lines.
     """
@@ -141,12 +141,15 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     )
     sets = stored(sets, "line-sets")
     columns = ["first", "size", "parity0", "parity1"]
+    # The most similar other set has one word more. Where even that is too different, as for very short lines, only equal
+    # sets are similar, and these are one row already.
+    comparable = sets.where(f"100 * size >= {percent} * (size + 1)")
     # Most repeats are similar to the first line that has one of their drawn words. Once these are known, only the other
     # lines must meet all earlier ones; so many lines that are all alike don't meet each other in pairs.
-    drawn = sets.select(*columns, F.lit(0).alias("place"), F.explode("drawn").alias("word"))
+    drawn = comparable.select(*columns, F.lit(0).alias("place"), F.explode("drawn").alias("word"))
     leading = drawn.groupBy("word").agg(F.min(F.struct(*columns, "place")).alias("x")).select("word", "x.*")
     obvious = _confirmed(docs, _meetings(leading, drawn, percent), percent)
-    entries = sets.join(obvious.withColumn("found", F.lit(True)), "first", "left").select(
+    entries = comparable.join(obvious.withColumn("found", F.lit(True)), "first", "left").select(
         *columns, "found", F.posexplode("rarest").alias("place", "word")
     )
     # Known repeats are marked by a negative place, see _meetings.

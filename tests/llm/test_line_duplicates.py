@@ -3,6 +3,8 @@
 import random
 import re
 
+import corpus_pipeline
+from footfall.llm import jobs
 from footfall.llm.line_duplicates import drop_repeated_lines, find_repeated_lines
 
 
@@ -40,6 +42,21 @@ def test_equals_comparison_of_all_pairs(spark):
         assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_short_lines_take_part(spark, scratch):
+    """Lines of one to six words, all made up for the test."""
+    rng = random.Random(8)
+    docs = [(k, "\n".join(" ".join(rng.choice("abcdefgh") for _ in range(rng.randrange(7))) for _ in range(4))) for k in range(60)]
+    docs += [(100, "All rights reserved.\n版权所有"), (101, "版权所有\nreserved. All rights\n\nnew"), (102, "a b c d\nv w x y z"), (103, "v w x y")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    df.write.parquet(f"{scratch}/documents.parquet")
+    expected = found_directly(docs, 80, 1)
+    assert {(101, 0), (101, 1), (103, 0)} <= expected
+    found = jobs.repeated_lines(spark, scratch).collect()
+    assert {(r.doc_id, line_no) for r in found for line_no in r.removed_lines} == expected
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_lines(spark, df, scratch).collect()}
+    assert kept[101] == "\nnew" and 103 not in kept
+
+
 def test_dropped_lines(spark):
     rows = [(1, "a b c d e\nshort", "x"), (2, "new words come first here\na b c d e\nshort", "y"), (3, "a b c d e", "z"),
             (4, None, "n"), (None, "a b c d e", "o"), (5, "", "p")]
