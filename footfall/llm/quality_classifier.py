@@ -1,9 +1,9 @@
 """Quality scores from the most similar labelled documents.
 
-Documents are compared in a latent-semantic space. The terms are word forms
-(kinds of the first and the last two characters, and whether the word repeats
-the one before it), which tell prose from menus, symbol noise, shouting and
-repetition in any language. A singular value decomposition of a bounded sample
+Documents are compared in a latent-semantic space. The terms are words, by hash,
+which tell what a text is about, and word forms (kinds of the first and the last
+two characters, and whether the word repeats the one before it), which tell
+prose from menus, symbol noise, shouting and repetition in any language. A singular value decomposition of a bounded sample
 of labelled documents gives the space. The sample's vectors reach every task
 as a broadcast; each document's cosines with all of them are computed as a
 matrix product, block by block, and its nearest neighbours vote with their
@@ -21,14 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.words import SPACED, Texts, find_words, grouped_texts, hash_words
+from footfall.llm.words import SPACED, Texts, find_words, grouped_texts, hash_words, mix
 
 # Labelled documents to learn from, at most; their vectors take about 2 MB.
 SAMPLE = 6_000
 DIMENSIONS = 48
 NEIGHBOURS = 15
-# The most frequent terms of the sample that span the space.
+# The most frequent word forms of the sample, and as many groups of words at most, span the space.
 TERMS = 1_500
+# Words weigh less than forms, so that a text's subject doesn't hide its noise.
+WORD_WEIGHT = 0.3
 
 
 def _kind(byte: int) -> int:
@@ -39,6 +41,9 @@ def _kind(byte: int) -> int:
 
 _KINDS = np.array([_kind(b) for b in range(256)])
 _FORMS = 2 * 16**3
+# Words are counted in this many groups by hash, after the forms.
+_WORDS = 1 << 12
+_ALL = _FORMS + _WORDS
 
 
 class Model(NamedTuple):
@@ -51,7 +56,7 @@ class Model(NamedTuple):
     labels: np.ndarray
 
     def place(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors of documents, from their counts of all word forms; zero for those without known forms."""
+        """Unit vectors of documents, from their counts of all terms; zero for those without known terms."""
         shares = np.sqrt(counts[:, self.terms] / np.maximum(counts.sum(axis=1, keepdims=True), 1))
         return _unit((shares * self.weights).astype(np.float32) @ self.directions)
 
@@ -67,8 +72,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _form_counts(texts: Texts) -> np.ndarray:
-    """How often each word form occurs in each row."""
+def _term_counts(texts: Texts) -> np.ndarray:
+    """How often each word form and each group of words occurs in each row."""
     words = find_words(texts, SPACED)
     names = hash_words(texts, words)
     last = words.ends - 1
@@ -76,19 +81,21 @@ def _form_counts(texts: Texts) -> np.ndarray:
     forms = kinds[0] * 256 + kinds[1] * 16 + kinds[2]
     forms[1:] += (names[1:] == names[:-1]) * 16**3
     rows = np.repeat(np.arange(texts.rows), words.counts())
-    return np.bincount(rows * _FORMS + forms, minlength=texts.rows * _FORMS).reshape(texts.rows, _FORMS)
+    groups = _FORMS + (mix(names) >> np.uint64(52)).astype(np.int64)
+    at = np.concatenate([rows * _ALL + forms, rows * _ALL + groups])
+    return np.bincount(at, minlength=texts.rows * _ALL).reshape(texts.rows, _ALL)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in grouped_texts(batch.column("text")):
             for begin in range(0, texts.rows, 256):
-                counts = _form_counts(_rows(texts, begin, begin + 256))
-                row, form = np.nonzero(counts)
+                counts = _term_counts(_rows(texts, begin, begin + 256))
+                row, term = np.nonzero(counts)
                 offsets = np.searchsorted(row, np.arange(len(counts) + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x.astype(np.int32))) for x in (form, counts[row, form])]
+                lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x.astype(np.int32))) for x in (term, counts[row, term])]
                 at = texts.first + begin
-                yield pa.RecordBatch.from_arrays([batch.column("label").slice(at, len(counts)), *lists], names=["label", "forms", "counts"])
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(at, len(counts)), *lists], names=["label", "terms", "counts"])
 
 
 def _rows(texts: Texts, begin: int, end: int) -> Texts:
@@ -98,15 +105,17 @@ def _rows(texts: Texts, begin: int, end: int) -> Texts:
 
 def fit(labelled: DataFrame) -> Model:
     """Learn from rows of text and label (0 or 1). The caller bounds them, see `sample_labelled`."""
-    rows = labelled.select("text", F.col("label").cast("int")).mapInArrow(_counted, "label int, forms array<int>, counts array<int>").collect()
-    rows.sort(key=lambda row: (row.label, row.forms, row.counts))
-    counts = np.zeros((len(rows), _FORMS), np.float32)
+    rows = labelled.select("text", F.col("label").cast("int")).mapInArrow(_counted, "label int, terms array<int>, counts array<int>").collect()
+    rows.sort(key=lambda row: (row.label, row.terms, row.counts))
+    counts = np.zeros((len(rows), _ALL), np.float32)
     for k, row in enumerate(rows):
-        counts[k, row.forms] = row.counts
+        counts[k, row.terms] = row.counts
     seen = (counts > 0).sum(axis=0)
-    terms = np.argsort(-seen, kind="stable")[:TERMS]
+    forms, words = (np.argsort(-part, kind="stable")[:TERMS] for part in (seen[:_FORMS], seen[_FORMS:]))
+    terms = np.concatenate([forms, _FORMS + words])
     terms = terms[seen[terms] > 1]
-    model = Model(terms, np.log1p(len(rows) / np.maximum(seen[terms], 1)), np.eye(len(terms), dtype=np.float32), *(np.zeros(0),) * 2)
+    weights = np.log1p(len(rows) / np.maximum(seen[terms], 1)) * np.where(terms < _FORMS, 1, WORD_WEIGHT)
+    model = Model(terms, weights, np.eye(len(terms), dtype=np.float32), *(np.zeros(0),) * 2)
     placed = model.place(counts).astype(np.float64)
     _, directions = np.linalg.eigh(placed.T @ placed)
     model = model._replace(directions=directions[:, ::-1][:, :DIMENSIONS].astype(np.float32))
@@ -128,7 +137,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model, neighbours: int) ->
         for texts in grouped_texts(pc.struct_field(doc, "text")):
             for begin in range(0, texts.rows, 256):
                 block = _rows(texts, begin, begin + 256)
-                counts = _form_counts(block)
+                counts = _term_counts(block)
                 scores = model.score(counts, neighbours) if len(model.labels) else np.zeros(len(counts))
                 yield pa.RecordBatch.from_arrays([doc.slice(block.first, block.rows), pa.array(scores)], names=["doc", "score"])
 

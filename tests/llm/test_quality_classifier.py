@@ -1,5 +1,7 @@
 """Accuracy on labelled documents that the classifier hasn't seen, and odd texts."""
 
+import random
+
 from footfall.llm import jobs
 from footfall.llm.quality_classifier import fit, score_quality
 
@@ -13,6 +15,16 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     assert sum(good) >= 0.98 * len(good) and sum(bad) <= 0.1 * len(bad) and bad
 
 
+def test_wording_counts(spark):
+    """Texts of the same shapes that differ only in their words (all made up for the test)."""
+    rng = random.Random(1)
+    words = {1: "river stone winter valley north bridge farmer".split(), 0: "casino bonus jackpot winner click prize cheap".split()}
+    rows = [(k, " ".join(rng.sample(words[k % 2], 5)), k % 2) for k in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    scored = score_quality(df.where("doc_id >= 40"), fit(df.where("doc_id < 40"))).collect()
+    assert all((r.score >= 0.5) == (r.doc.label == 1) for r in scored)
+
+
 def test_odd_texts_and_columns(spark):
     labelled = spark.createDataFrame([("plain words here", 1), ("MORE!! NOISE!!", 0), ("good plain text", 1), ("BAD!! TEXT!!", 0)], "text string, label int")
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "other words", "c"), (3, "other words", "c"), (4, "LOUD!! " * 30_000, "d")],
