@@ -7,6 +7,7 @@ own table. All but the last return the columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.llm import jobs
 from footfall.llm.bpe import encode_texts
@@ -39,9 +40,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every remaining text."""
-    encoded = encode_texts(docs, jobs.default_tokenizer())
-    return encoded.select("doc.doc_id", "doc.lang", "doc.source", "n_tokens", "tokens")
+    """The token ids of every remaining text, and a digest of the text that they decode to."""
+    encoded = encode_texts(docs, jobs.default_tokenizer(), decode=True)
+    return encoded.select(
+        "doc.doc_id", "doc.lang", "doc.source", "n_tokens", "tokens", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
