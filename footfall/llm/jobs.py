@@ -11,11 +11,15 @@ from footfall.llm import quality_classifier
 from footfall.llm.bpe import encode_texts
 from footfall.llm.chats import format_chats
 from footfall.llm.contamination import find_benchmark_passages, hit_words, is_contaminated
+from footfall.llm.exact_duplicates import find_copies, remember_texts
+from footfall.llm.fill_in_middle import fill_in_middle, restored_text
+from footfall.llm.lexical_search import search
 from footfall.llm.line_duplicates import find_repeated_lines
 from footfall.llm.near_duplicates import group_near_duplicates
 from footfall.llm.passages import remove_repeated_passages
 from footfall.llm.quality_rules import apply_quality_rules
 from footfall.llm.shards import assign_shards
+from footfall.session import new_work_dir
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -97,3 +101,29 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations as training texts, without snapshots of longer ones."""
     return format_chats(read(spark, folder, "conversations"))
+
+
+def equal_texts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Groups of documents with equal texts, and which one of each stays.
+
+    state is the folder of what earlier runs have seen; without one, all
+    documents are taken in anew.
+    """
+    files, state = f"{folder}/documents*.parquet", state or new_work_dir(spark, "seen-texts")
+    remember_texts(spark, files, state)
+    found = find_copies(spark, files, state)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), top=20)
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for training on missing middle parts, with digests of the result and of the text it gives back."""
+    found = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
