@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from footfall.llm.storage import stored
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+STATE_CONF = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # All stores of an executor share one bounded memory.
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Many small stores would otherwise each reserve megabytes of disk.
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+}
 # The text that stays is compared with at most about so many copies in one task.
 COPIES_PER_TASK = 5_000
 
@@ -48,9 +55,8 @@ def remember_texts(
     spark.sql.shuffle.partitions parts, as set at the first call.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    for name, value in {**STATE_CONF, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+        session.conf.set(name, value)
     reader = session.readStream.schema(spark.read.parquet(files).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
