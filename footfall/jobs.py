@@ -10,6 +10,8 @@ loaded warehouse to run them on the stored tables instead.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -380,7 +382,7 @@ def stream_ingest_polls(spark: SparkSession, source_dir: str, warehouse_dir: str
 
     wdir, ckpt = _stream_dirs(spark, warehouse_dir, checkpoint_location)
     archive = archive_dir or new_work_dir(spark, "archive")
-    ingest = run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, archive, max_files_per_trigger)
+    ingest = run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, archive, max_files_per_trigger, patience=timedelta(0))
     return ingest.warehouse.facts()
 
 
@@ -390,7 +392,7 @@ def stream_daily_visitors(spark: SparkSession, source_dir: str, warehouse_dir: s
     from footfall.streaming.ingest import run_ingest_until_caught_up
 
     wdir, ckpt = _stream_dirs(spark, warehouse_dir, checkpoint_location)
-    return run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, None, max_files_per_trigger).daily_visitors()
+    return run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, None, max_files_per_trigger, patience=timedelta(0)).daily_visitors()
 
 
 def stream_reject_counts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
@@ -399,7 +401,7 @@ def stream_reject_counts(spark: SparkSession, source_dir: str, warehouse_dir: st
     from footfall.streaming.ingest import run_ingest_until_caught_up
 
     wdir, ckpt = _stream_dirs(spark, warehouse_dir, checkpoint_location)
-    return run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, None, max_files_per_trigger).reject_counts()
+    return run_ingest_until_caught_up(spark, source_dir, wdir, ckpt, None, max_files_per_trigger, patience=timedelta(0)).reject_counts()
 
 
 def stream_poll_health(spark: SparkSession, source_dir: str, result_dir: str | None = None,

@@ -11,8 +11,9 @@ copies before they are shuffled.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
@@ -86,3 +87,23 @@ class Landing:
 def landed_dates(poll_log: DataFrame) -> DataFrame:
     """The landing date of every poll."""
     return poll_log.select("poll_id", F.to_date("landed_at").alias("landed_date")).dropDuplicates(["poll_id"])
+
+
+def id_runs(polls: DataFrame, at_most: int = 20) -> Column:
+    """A condition on poll_id that the polls meet and most others don't.
+
+    Poll ids grow with time, so the ids of a day lie together. The condition
+    names a few ranges, from which Parquet statistics tell which row groups to
+    skip; one late poll doesn't stretch the range to its day.
+    """
+    days = polls.groupBy(F.to_date("polled_at")).agg(F.min("poll_id").alias("low"), F.max("poll_id").alias("high")).collect()
+    runs: list[list[int]] = []
+    for low, high in sorted((day.low, day.high) for day in days if day.low is not None):
+        if runs and low <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], high)
+        else:
+            runs.append([low, high])
+    while len(runs) > at_most:
+        closest = min(range(1, len(runs)), key=lambda k: runs[k][0] - runs[k - 1][1])
+        runs[closest - 1][1] = runs.pop(closest)[1]
+    return reduce(Column.__or__, (F.col("poll_id").between(low, high) for low, high in runs), F.lit(False))

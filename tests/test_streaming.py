@@ -1,15 +1,20 @@
 """The ingest stream and the poll-health stream against batch results, including a restart."""
 
+import datetime as dt
 import json
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.plans import reports
 from footfall.plans.star import DerivedStar
+from footfall.plans.warehouse import Warehouse
+from footfall.sources.landing import Landing, id_runs
+from footfall.streaming.arrivals import PollArrivals
 from footfall.streaming.ingest import run_ingest_until_caught_up
 from footfall.streaming.poll_health import read_poll_health, start_poll_health
 from tests import golden
@@ -124,17 +129,79 @@ def test_poll_line_stream_equals_batch(spark, scratch):
     assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
 
 
-def test_records_that_land_after_their_poll_are_loaded(spark, scratch):
-    landing_dir, args = f"{scratch}/landing", (f"{scratch}/wh", f"{scratch}/ckpt")
+def _assert_golden(wh):
+    """All tables, ids included, as one load of everything leaves them."""
+    assert _facts(wh.facts()) == sorted(golden.EXPECTED_FACTS, key=repr)
+    assert rows(wh.read("d_weather")) == sorted(golden.EXPECTED_WEATHER, key=repr)
+    assert [(r.poll_id, r.pos) for r in wh.history().orderBy("id").collect()] == golden.EXPECTED_HISTORY_ORDER
+    assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
+    assert rows(wh.rejects("fact_rejects")) == sorted(golden.EXPECTED_FACT_REJECTS, key=repr)
+
+
+DAY = dt.timedelta(days=1)
+
+
+@pytest.mark.parametrize("part", ["sensor_records", "weather_responses"])
+def test_parts_that_land_after_their_poll_change_nothing(spark, scratch, part):
+    landing_dir, args = f"{scratch}/landing", (f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/ckpt")
     _land(spark, landing_dir, GROUPS[:1])
+    rows_of_part = getattr(golden.golden_landing(spark), part)
+    rows_of_part.where("poll_id not in (101, 103)").write.mode("overwrite").parquet(f"{landing_dir}/{part}.parquet")
+    wh = run_ingest_until_caught_up(spark, *args, patience=DAY).warehouse
+    # Poll 101 waits, and 102 waits for its turn.
+    assert wh.history().count() == wh.rejects("staging_rejects").count() == 0
+    rows_of_part.where("poll_id = 101").write.mode("append").parquet(f"{landing_dir}/{part}.parquet")
+    _land(spark, landing_dir, GROUPS[1:2], start=1)
+    wh = run_ingest_until_caught_up(spark, *args, patience=DAY).warehouse
+    assert {r.poll_id for r in wh.history().collect()} == {101, 102}
+    rows_of_part.where("poll_id = 103").write.mode("append").parquet(f"{landing_dir}/{part}.parquet")
+    # Poll 107 has an empty answer, so it would wait until its time is up.
+    _land(spark, landing_dir, GROUPS[2:], start=2)
+    wh = run_ingest_until_caught_up(spark, *args, patience=DAY).warehouse
+    _assert_golden(wh)
+
+
+def test_records_that_land_in_two_parts_are_all_loaded(spark, scratch):
+    landing_dir, args = f"{scratch}/landing", (f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/ckpt")
+    _land(spark, landing_dir, GROUPS[:2])
     records = golden.golden_landing(spark).sensor_records
-    records.where("poll_id <> 101").write.mode("overwrite").parquet(f"{landing_dir}/sensor_records.parquet")
-    run_ingest_until_caught_up(spark, landing_dir, *args)
-    records.where("poll_id = 101").write.mode("append").parquet(f"{landing_dir}/sensor_records.parquet")
-    _land(spark, landing_dir, GROUPS[1:], start=1)
-    wh = run_ingest_until_caught_up(spark, landing_dir, *args).warehouse
-    assert {(r.poll_id, r.pos) for r in wh.history().collect()} == set(golden.EXPECTED_HISTORY_ORDER)
-    assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
+    records.where("poll_id <> 103 or pos = 0").write.mode("overwrite").parquet(f"{landing_dir}/sensor_records.parquet")
+    run_ingest_until_caught_up(spark, *args)
+    records.where("poll_id = 103 and pos > 0").write.mode("append").parquet(f"{landing_dir}/sensor_records.parquet")
+    _land(spark, landing_dir, GROUPS[2:], start=2)
+    _assert_golden(run_ingest_until_caught_up(spark, *args, patience=DAY).warehouse)
+
+
+def test_an_empty_answer_holds_later_polls_back_for_a_while_only(spark, scratch):
+    # Made-up polls every ten minutes; poll 2 has no records although its call was answered.
+    at = lambda k: dt.datetime(2023, 10, 17, 8) + dt.timedelta(minutes=10 * k)
+    polls = spark.createDataFrame([(k, "c1", at(k), at(k), 200, 503) for k in range(1, 13)], schemas.POLL_LOG)
+    records = spark.createDataFrame([(k,) + golden.RECORDS[0][1:] for k in range(1, 13) if k != 2], schemas.SENSOR_RECORDS)
+    weather = spark.createDataFrame([], schemas.WEATHER_RESPONSES)
+    arrivals = PollArrivals(Warehouse(spark, scratch), dt.timedelta(minutes=30))
+    looked_up = []
+
+    def parts(wanted):
+        looked_up.append(wanted.count())
+        return Landing(polls, records, weather, None, None).restrict(wanted)
+
+    loaded = []
+    for k in range(1, 13):
+        for _ in range(2 if k == 6 else 1):
+            # The sixth micro-batch runs again and decides the same.
+            ready = {r.poll_id for r in arrivals.ready(polls.where(F.col("poll_id") == k), k - 1, parts).collect()}
+        loaded.append(ready)
+    assert loaded == [{1}, set(), set(), set(), {2, 3, 4, 5}] + [{k} for k in range(6, 13)]
+    assert max(looked_up) <= 5
+
+
+def test_a_late_poll_does_not_widen_the_lookup(spark):
+    at = lambda day: dt.datetime(2023, 1, 1) + dt.timedelta(days=day)
+    polls = spark.createDataFrame([(day * 100 + k, at(day)) for day in (0, 300, 301) for k in range(5)], "poll_id long, polled_at timestamp_ntz")
+    every = spark.range(40_000).withColumnRenamed("id", "poll_id")
+    assert every.where(id_runs(polls)).count() == 15
+    assert every.where(id_runs(polls, at_most=2)).count() == 5 + 105
+    assert every.where(id_runs(polls.where("false"))).count() == 0
 
 
 def test_undated_line_that_lands_twice_is_one_poll(spark):
