@@ -68,9 +68,9 @@ def weather_members(staged: DataFrame) -> DataFrame:
     )
 
 
-def new_weather_members(staged: DataFrame, d_weather: DataFrame, last_id: int) -> DataFrame:
-    """Members not yet in `d_weather`, numbered from last_id + 1 in arrival order."""
-    unseen = weather_members(staged).join(d_weather.select(*WEATHER_KEY), WEATHER_KEY, "left_anti")
+def new_weather_members(members: DataFrame, d_weather: DataFrame, last_id: int) -> DataFrame:
+    """The weather_members not yet in `d_weather`, numbered from last_id + 1 in arrival order."""
+    unseen = members.join(d_weather.select(*WEATHER_KEY), WEATHER_KEY, "left_anti")
     numbered = assign_surrogate_keys(unseen, ["landed_at", "poll_id"], "weather_dim_id", last_id)
     return numbered.select(
         F.col("weather_dim_id").cast("int").alias("weather_dim_id"),
@@ -158,26 +158,17 @@ def fact_candidates(stage: DataFrame) -> DataFrame:
 ARRIVAL_ORDER = ("landed_at", "poll_id", "pos")
 
 
-def first_per_key(candidates: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER) -> DataFrame:
-    """The first candidate by `order` per device, date and minute, as a fact row."""
-    first = F.min(
-        F.struct(*order, "weather_dim_id", "counter", "ltr", "rtl")
-    ).alias("first")
-    picked = candidates.groupBy(*schemas.FACT_KEY).agg(first)
-    return round_direction_counts(picked.select(
-        *schemas.FACT_KEY,
-        F.col("first.weather_dim_id").alias("weather_dim_id"),
-        F.col("first.counter").alias("counter"),
-        F.col("first.ltr").alias("ltr"),
-        F.col("first.rtl").alias("rtl"),
-    ))
+def first_per_key(
+    candidates: DataFrame, order: tuple[str, ...] = ARRIVAL_ORDER, values: tuple[str, ...] = ("weather_dim_id", "counter", "ltr", "rtl")
+) -> DataFrame:
+    """The key and `values` of the first candidate by `order` for each device, date and minute; ltr and rtl as facts have them."""
+    picked = candidates.groupBy(*schemas.FACT_KEY).agg(F.min(F.struct(*order, *values)).alias("first"))
+    return round_direction_counts(picked.select(*schemas.FACT_KEY, *[F.col(f"first.{value}").alias(value) for value in values]))
 
 
 def round_direction_counts(df: DataFrame) -> DataFrame:
     """ltr and rtl as integers, rounded half away from zero (2.5 -> 3, -2.5 -> -3)."""
-    return df.withColumn("ltr", round_half_away(F.col("ltr")).cast("int")).withColumn(
-        "rtl", round_half_away(F.col("rtl")).cast("int")
-    )
+    return df.withColumns({c: round_half_away(F.col(c)).cast("int") for c in ("ltr", "rtl") if c in df.columns})
 
 
 def new_facts(candidates: DataFrame, existing_keys: DataFrame) -> DataFrame:

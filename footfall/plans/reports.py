@@ -99,14 +99,13 @@ def temperature_frequency(star) -> DataFrame:
 
 def count_facts_on_date(star, date_id: int = MONDAY_ID) -> DataFrame:
     """Number of facts on one day (0 if none)."""
-    return star.facts.filter(F.col("date_dim_id") == date_id).agg(F.count(F.lit(1)).alias("n_rows"))
+    return star.day(date_id, "date_dim_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def readings_with_temperature(star, date_id: int = TUESDAY_ID) -> DataFrame:
     """Each fact of a day with its device name and its weather member's temperature."""
-    facts = star.facts.filter(F.col("date_dim_id") == date_id)
-    joined = _with_device_name(_with_temperature(facts, star), star)
-    return joined.select("device_name", "date_dim_id", "time_dim_id", "weather_dim_id", "temperature")
+    facts = star.day(date_id, "device_dim_id", "date_dim_id", "time_dim_id", "weather_dim_id", "temperature")
+    return _with_device_name(facts, star).select("device_name", "date_dim_id", "time_dim_id", "weather_dim_id", "temperature")
 
 
 def default_device_name(star) -> str:
@@ -118,29 +117,24 @@ def default_device_name(star) -> str:
 def device_temperature_timeline(star, date_id: int = TUESDAY_ID, device_name: str | None = None) -> DataFrame:
     """Distinct (minute, temperature) of one named device on one day."""
     name = default_device_name(star) if device_name is None else device_name
-    facts = star.facts.filter(F.col("date_dim_id") == date_id)
     devices = star.d_device.filter(F.col("device_name") == F.lit(name)).select("device_dim_id")
-    joined = _with_temperature(facts.join(devices, "device_dim_id"), star)
-    return joined.select("time_dim_id", "temperature").distinct()
+    facts = star.day(date_id, "device_dim_id", "time_dim_id", "temperature").join(devices, "device_dim_id")
+    return facts.select("time_dim_id", "temperature").distinct()
 
 
 def readings_per_device(star, date_id: int = MONDAY_ID) -> DataFrame:
-    """Facts per device name on one day that have a weather member."""
-    facts = star.facts.filter(F.col("date_dim_id") == date_id)
-    joined = _with_device_name(_with_temperature(facts, star), star)
-    return joined.groupBy("device_name").agg(_n_readings())
+    """Facts per device name on one day; every fact has a weather member."""
+    return _with_device_name(star.day(date_id, "device_dim_id"), star).groupBy("device_name").agg(_n_readings())
 
 
 def visitors_per_device(star, date_id: int = TUESDAY_ID) -> DataFrame:
     """Visitors per device name on one day: the flagship report."""
-    facts = star.facts.filter(F.col("date_dim_id") == date_id)
-    return _with_device_name(facts, star).groupBy("device_name").agg(_visitors())
+    return _with_device_name(star.day(date_id, "device_dim_id", "counter"), star).groupBy("device_name").agg(_visitors())
 
 
 def _cold_facts(star, date_id: int, threshold: float) -> DataFrame:
-    facts = star.facts.filter(F.col("date_dim_id") == date_id)
-    cold = _with_temperature(facts, star).filter(F.col("temperature") < F.lit(float(threshold)))
-    return _with_device_name(cold, star)
+    facts = star.day(date_id, "device_dim_id", "counter", "temperature")
+    return _with_device_name(facts.filter(F.col("temperature") < F.lit(float(threshold))), star)
 
 
 def visitors_below_temperature(star, date_id: int = TUESDAY_ID, threshold: float = 3) -> DataFrame:
@@ -159,7 +153,7 @@ def visitors_on_weekday(star, date_id: int = TUESDAY_ID, day_name: str = "Tuesda
         star.d_date.filter((F.col("date_dim_id") == date_id) & (F.col("day_name") == F.lit(day_name)))
         .select("date_dim_id")
     )
-    facts = star.facts.filter(F.col("date_dim_id") == date_id).join(day, "date_dim_id")
+    facts = star.day(date_id, "device_dim_id", "date_dim_id", "counter").join(day, "date_dim_id")
     return _with_device_name(facts, star).groupBy("device_name").agg(_visitors())
 
 

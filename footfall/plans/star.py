@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.functions.calendar import date_key
+from footfall.functions.reading_time import parse_reading_time
 from footfall.operators import readings, star
 from footfall.operators.dimensions import (
     DEFAULT_CALENDAR,
@@ -24,7 +26,7 @@ from footfall.operators.dimensions import (
     build_time_dimension,
 )
 from footfall.plans.warehouse import Warehouse
-from footfall.session import checkpoint_dir
+from footfall.session import checkpoint_dir, new_work_dir
 from footfall.sources.landing import Landing
 
 
@@ -60,7 +62,10 @@ class DerivedStar:
     @cached_property
     def d_weather(self) -> DataFrame:
         empty = self.spark.createDataFrame([], schemas.D_WEATHER)
-        return star.new_weather_members(self.staged, empty, 0)
+        # One row for each member; the readings themselves aren't kept for this alone.
+        staged = self.staged if "checked" in self.__dict__ else readings.staged_readings(readings.check_readings(self.landing))
+        checkpoint_dir(self.spark)
+        return star.new_weather_members(star.weather_members(staged).checkpoint(), empty, 0)
 
     # -- readings ----------------------------------------------------------------
 
@@ -100,6 +105,27 @@ class DerivedStar:
     def facts(self) -> DataFrame:
         return star.first_per_key(self.fact_candidates)
 
+    def day(self, date_id: int, *columns: str) -> DataFrame:
+        """Columns of one day's facts; `temperature` can be asked for, too.
+
+        Only the polls that sent a reading of this day are checked. Their ids are
+        stored, so that the planner knows how few they are and sends them to the
+        records instead of shuffling these. Weather members are numbered only
+        for their key.
+        """
+        read_at = parse_reading_time(F.col("iso_time"))
+        sent = self.landing.sensor_records.where(date_key(F.to_date(read_at)) == date_id).select("poll_id").distinct()
+        path = new_work_dir(self.spark, "polls-of-day")
+        sent.write.parquet(path)
+        checked = readings.check_readings(self.landing.restrict(self.spark.read.schema(sent.schema).parquet(path)))
+        staged = readings.staged_readings(checked.where(date_key(F.to_date("iso_ts")) == date_id))
+        keyed = star.lookup_time_key(star.lookup_date_key(star.lookup_device_key(staged, self.d_device), self.calendar))
+        if "weather_dim_id" in columns:
+            keyed = star.lookup_weather_key(keyed, self.d_weather)
+        keyed = keyed.withColumn("temperature", F.col("temperature").cast("double"))
+        values = tuple(c for c in columns if c not in schemas.FACT_KEY)
+        return star.first_per_key(star.fact_candidates(keyed), values=values).select(*columns)
+
     @property
     def arrived(self) -> DataFrame:
         """The history's readings without their numbers, for reports that don't need these."""
@@ -142,6 +168,13 @@ class StoredStar:
     def facts(self) -> DataFrame:
         return self.warehouse.facts()
 
+    def day(self, date_id: int, *columns: str) -> DataFrame:
+        """Columns of one day's facts; `temperature` can be asked for, too."""
+        facts = self.facts.where(F.col("date_dim_id") == date_id)
+        if "temperature" in columns:
+            facts = facts.join(self.d_weather.select("weather_dim_id", "temperature"), "weather_dim_id")
+        return facts.select(*columns)
+
     @property
     def history(self) -> DataFrame:
         return self.warehouse.history()

@@ -257,7 +257,7 @@ class Warehouse:
         """Append weather combinations of staging not yet in d_weather, numbered after the stored ones."""
         d_weather = self.read("d_weather")
         last = self.last_id("d_weather", "weather_dim_id")
-        members = star.new_weather_members(staged, d_weather, last)
+        members = star.new_weather_members(star.weather_members(staged), d_weather, last)
         self.write(members, "d_weather", "append")
         self._mark("d_weather", "weather_dim_id")
 

@@ -6,7 +6,7 @@ import io
 import pytest
 
 from footfall.plans import reports
-from footfall.plans.star import StoredStar
+from footfall.plans.star import DerivedStar, StoredStar
 from footfall.plans.warehouse import Warehouse
 from tests import golden
 
@@ -50,3 +50,17 @@ def test_fixed_dimensions_are_broadcast(stored):
 def test_daily_reports_aggregate_partially(stored):
     plan = _plan(reports.daily_visitors_by_device(stored))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_day_report_on_landed_polls_keeps_no_readings(spark, scratch):
+    golden.write_golden_landing(spark, scratch)
+    star = DerivedStar.read(spark, scratch)
+    report = reports.visitors_per_device(star, 20231017)
+    assert {r.device_name: r.visitors for r in report.collect()} == golden.EXPECTED_VISITORS
+    # Neither the checked feed nor the numbered weather members were computed.
+    assert not {"checked", "d_weather", "staged"} & set(star.__dict__)
+    plan = _plan(report)
+    assert "ExistingRDD" not in plan and "weather_dim_id" not in plan
+    # The records are not shuffled before the polls of the day are picked.
+    records = plan[plan.rindex("Exchange hashpartitioning(poll_id", 0, plan.index("sensor_records.parquet")):]
+    assert "BroadcastHashJoin" in records.split("sensor_records.parquet")[0]
