@@ -1,7 +1,9 @@
 """From raw documents to clean, encoded training texts.
 
 Each stage gets what the stage before kept, as a stored table, and returns its
-own table. All but the last return the columns of the documents table.
+own table. All but the last return the columns of the documents table, whatever
+else it has. An empty table stays empty. A null text counts as an empty one; the
+quality classifier finds nothing good in it.
 """
 
 from __future__ import annotations
@@ -19,19 +21,26 @@ from footfall.llm.storage import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that look more like bad labelled documents than like good ones."""
-    return score_quality(docs, jobs.quality_model(spark, folder)).where("score >= 0.5").select("doc.*")
+    """Drop the documents that look more like bad labelled documents than like good ones.
+
+    Without labelled documents, nothing is known to be bad, and all stay.
+    """
+    model = jobs.quality_model(spark, folder)
+    return score_quality(docs, model).where("score >= 0.5").select("doc.*") if len(model.labels) else docs
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out the lines that nearly repeat an earlier line."""
-    return drop_repeated_lines(docs, min_words=1)
+    return drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of nearly equal ones."""
+    """Keep one document of each group of nearly equal ones, and one row of those that repeat a doc_id and its text."""
     dropped = group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1 and doc_id is not null").select("doc_id").distinct()
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return once.union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
