@@ -10,6 +10,7 @@ are walked as a trie, in depth-first order, and each prefix is computed once.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from struct import pack
@@ -24,8 +25,34 @@ from pyspark.sql import types as T
 
 from footfall.llm.words import grouped_texts
 
-# How byte-level vocabularies cut a text into words before merging.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Letters and numbers that came after Unicode 16, whose classes the public tokenizer goes by: for it, they are other characters.
+NEWER = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7
+    10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3
+    16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_newer = "".join("-".join(rf"\U{int(code, 16):08x}" for code in codes.split("-")) for codes in NEWER.split())
+
+
+def _word(letter: str, number: str) -> regex.Pattern:
+    """How byte-level vocabularies cut a text into words before merging."""
+    other = rf"[^\s{letter}{number}]"
+    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?{other}+|\s+(?!\S)|\s+")
+
+
+WORD = _word(r"\p{L}", r"\p{N}")
+# For texts with newer characters; it is slower.
+_OLDER_WORD = _word(rf"[\p{{L}}--[{_newer}]]", rf"[\p{{N}}--[{_newer}]]")
+# Four ranges that hold all newer characters and few common ones; most texts have none of these.
+_PERHAPS_NEWER = re.compile("[\u0558-\u0CDC\u208F-\u209F\uA7CE-\uAB6D\U00010000-\U0010FFFF]")
+
+
+def split_words(text: str) -> list[str]:
+    return (_OLDER_WORD if _PERHAPS_NEWER.search(text) else WORD).findall(text)
+
+
 # Encoded words that a Python worker remembers (some 100 MB); beyond it starts anew.
 KNOWN_WORDS = 500_000
 
@@ -115,7 +142,7 @@ class BytePairCodec:
         for text in texts:
             words = []
             for k, part in enumerate(self.special_text.split(text) if self.specials else [text]):
-                words += [part] if k % 2 else WORD.findall(part)
+                words += [part] if k % 2 else split_words(part)
             pieces.append(words)
             new.update(words)
         known = self.known

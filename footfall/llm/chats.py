@@ -26,7 +26,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     Repeated rows count once; different turns with one number follow each other
     by role and text. Turns without a conv_id are left out. A null role is
     rendered as "unknown", a null text as an empty one. Marks inside roles and
-    texts lose their "<|", so that no turn can pretend to be another. Other
+    texts get a space after their "<", so that no turn can pretend to be another. Other
     columns are ignored. A conversation is one row of the result, so one task
     must be able to hold the longest.
     """
@@ -46,7 +46,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     begun = hashed.where("not last").select(*prefix).distinct()
     longest = whole.join(begun, prefix, "left_anti").select("conv_id", "n_copies")
 
-    plain = lambda column, default: F.replace(F.coalesce(column, F.lit(default)), F.lit("<|"), F.lit(""))
+    plain = lambda column, default: F.replace(F.coalesce(column, F.lit(default)), F.lit("<|"), F.lit("< |"))
     rendered = F.concat(F.lit(START), plain("role", "unknown"), F.lit("\n"), plain("text", ""), F.lit(END + "\n"))
     return (
         placed.join(longest, "conv_id")

@@ -105,7 +105,7 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return stored(similar, "similar-lines")
 
 
-def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """Find the lines whose word set is similar to that of an earlier line: doc_id and line_no (from 0).
 
     Lines are the parts between line feeds; a line is earlier if its doc_id is
@@ -163,7 +163,7 @@ def find_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5)
     )
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """The documents without their repeated lines, see `find_repeated_lines`.
 
     Columns and their order stay. Texts without repeated lines stay as they

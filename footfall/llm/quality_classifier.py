@@ -55,19 +55,23 @@ class Model(NamedTuple):
     vectors: np.ndarray
     labels: np.ndarray
 
-    def place(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors of documents, from their counts of all terms; zero for those without known terms."""
-        shares = np.sqrt(counts[:, self.terms] / np.maximum(counts.sum(axis=1, keepdims=True), 1))
-        return _unit((shares * self.weights).astype(np.float32) @ self.directions)
+    def place(self, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Unit vectors of documents, from their counts of the model's terms and of all; zero for those without known terms."""
+        return _unit(_weighted(counts, lengths, self.weights) @ self.directions)
 
     def score(self, counts: np.ndarray, neighbours: int) -> np.ndarray:
-        cosines = self.place(counts) @ self.vectors.T
+        cosines = self.place(counts[:, self.terms], counts.sum(axis=1)) @ self.vectors.T
         neighbours = min(neighbours, cosines.shape[1])
         nearest = np.argpartition(-cosines, neighbours - 1, axis=1)[:, :neighbours]
         weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 0).astype(np.float64) ** 4
         return (weights * self.labels[nearest]).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-12)
 
 
+def _weighted(counts: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each term's weighted share of each document."""
+    return np.sqrt(counts / np.maximum(lengths, 1).astype(np.float32)[:, None], dtype=np.float32) * weights.astype(np.float32)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
@@ -95,7 +99,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 offsets = np.searchsorted(row, np.arange(len(counts) + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(x.astype(np.int32))) for x in (term, counts[row, term])]
                 at = texts.first + begin
-                yield pa.RecordBatch.from_arrays([batch.column("label").slice(at, len(counts)), *lists], names=["label", "terms", "counts"])
+                labels, names = (batch.column(name).slice(at, len(counts)) for name in ("label", "name"))
+                yield pa.RecordBatch.from_arrays([labels, names, *lists], names=["label", "name", "terms", "counts"])
 
 
 def _rows(texts: Texts, begin: int, end: int) -> Texts:
@@ -103,23 +108,40 @@ def _rows(texts: Texts, begin: int, end: int) -> Texts:
     return Texts(texts.first + begin, texts.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def _main_directions(vectors: np.ndarray, dimensions: int) -> np.ndarray:
+    """The right singular vectors of the largest singular values, by orthogonal iteration, which needs no square matrix of all terms."""
+    basis = np.random.default_rng(0).standard_normal((vectors.shape[1], min(dimensions + 16, *vectors.shape))).astype(np.float32)
+    for _ in range(20):
+        basis, _ = np.linalg.qr(vectors.T @ (vectors @ basis))
+    return basis @ np.linalg.svd(vectors @ basis, full_matrices=False)[2].T[:, :dimensions]
+
+
 def fit(labelled: DataFrame) -> Model:
-    """Learn from rows of text and label (0 or 1). The caller bounds them, see `sample_labelled`."""
-    rows = labelled.select("text", F.col("label").cast("int")).mapInArrow(_counted, "label int, terms array<int>, counts array<int>").collect()
-    rows.sort(key=lambda row: (row.label, row.terms, row.counts))
-    counts = np.zeros((len(rows), _ALL), np.float32)
-    for k, row in enumerate(rows):
-        counts[k, row.terms] = row.counts
-    seen = (counts > 0).sum(axis=0)
+    """Learn from rows of text and label (0 or 1). The caller bounds them, see `sample_labelled`.
+
+    The driver holds the sample's term counts as Arrow columns, and one matrix
+    of the chosen terms, some 70 MB for 6,000 texts.
+    """
+    rows = labelled.select("text", F.col("label").cast("int"), F.xxhash64("text").alias("name"))
+    found = rows.mapInArrow(_counted, "label int, name long, terms array<int>, counts array<int>").toArrow()
+    found = found.sort_by([("name", "ascending"), ("label", "ascending")]).combine_chunks()
+    term, count = (found.column(name).combine_chunks() for name in ("terms", "counts"))
+    row = np.repeat(np.arange(len(found)), pc.list_value_length(term).to_numpy(zero_copy_only=False))
+    term, count = term.flatten().to_numpy(), count.flatten().to_numpy()
+    seen = np.bincount(term, minlength=_ALL)
     forms, words = (np.argsort(-part, kind="stable")[:TERMS] for part in (seen[:_FORMS], seen[_FORMS:]))
     terms = np.concatenate([forms, _FORMS + words])
     terms = terms[seen[terms] > 1]
-    weights = np.log1p(len(rows) / np.maximum(seen[terms], 1)) * np.where(terms < _FORMS, 1, WORD_WEIGHT)
-    model = Model(terms, weights, np.eye(len(terms), dtype=np.float32), *(np.zeros(0),) * 2)
-    placed = model.place(counts).astype(np.float64)
-    _, directions = np.linalg.eigh(placed.T @ placed)
-    model = model._replace(directions=directions[:, ::-1][:, :DIMENSIONS].astype(np.float32))
-    return model._replace(vectors=model.place(counts), labels=np.array([row.label for row in rows], float))
+    weights = np.log1p(len(found) / np.maximum(seen[terms], 1)) * np.where(terms < _FORMS, 1, WORD_WEIGHT)
+    column = np.full(_ALL, -1)
+    column[terms] = np.arange(len(terms))
+    known = column[term] >= 0
+    counts = np.zeros((len(found), len(terms)), np.float32)
+    counts[row[known], column[term[known]]] = count[known]
+    lengths = np.bincount(row, count, minlength=len(found))
+    directions = _main_directions(_unit(_weighted(counts, lengths, weights)), DIMENSIONS) if counts.size else np.zeros((len(terms), 0), np.float32)
+    model = Model(terms, weights, directions, np.zeros(0), found.column("label").to_numpy().astype(float))
+    return model._replace(vectors=model.place(counts, lengths))
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, size: int = SAMPLE) -> DataFrame:
@@ -147,7 +169,9 @@ def score_quality(docs: DataFrame, model: Model, neighbours: int = NEIGHBOURS) -
 
     Returns doc (the row as it came, as a struct) and score. A text without
     words, a null text, and every text under a model without labelled documents
-    scores 0. Only the text is looked at.
+    scores 0. Only the text is looked at. Of labelled documents that are equally
+    similar, those that come first in the model vote. A task must be able to
+    hold the longest text a few times over.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     found = docs.select(F.struct("*").alias("doc"), F.lit(0.0).alias("score"))

@@ -57,3 +57,11 @@ def test_table(spark, library):
     expected = [(i, extra, len(library.encode(t or "", add_special_tokens=False).ids), t or "") for i, t, extra in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert encode_texts(df.where("false"), VOCABULARY).count() == 0
+
+
+def test_every_character_alone_and_before_a_contraction(codec, library):
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    blocks = [characters[k : k + 500] for k in range(0, len(characters), 500)]
+    texts = ["".join(f"{c}'s\n{c}\n" for c in block) for block in blocks]
+    found = [np.frombuffer(tokens, "<u4").tolist() for tokens in codec.encode(texts)]
+    assert found == [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
