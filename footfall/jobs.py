@@ -273,6 +273,8 @@ reject_summary = _report(_quality.reject_summary)
 late_reading_report = _report(_quality.late_reading_report)
 correction_conflicts = _report(_quality.correction_conflicts)
 counter_spike_flags = _report(_quality.counter_spike_flags)
+frozen_counters = _report(_quality.frozen_counters)
+event_impact_by_device = _report(_reports.event_impact_by_device)
 calibrate_wifi_by_radar = _report(_quality.calibrate_wifi_by_radar)
 approx_distinct_readings = _report(_approx.approx_distinct_readings)
 approx_daily_active_devices = _report(_approx.approx_daily_active_devices)
@@ -294,6 +296,11 @@ def device_outages(spark: SparkSession, source_dir: str, warehouse_dir: str | No
     return _quality.device_outages(_star_for(spark, source_dir, warehouse_dir), Landing.read(spark, source_dir).polls(), min_hours)
 
 
+def daily_total_revisions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """How far each day's visitor total still changed as late readings landed."""
+    return _quality.daily_total_revisions(_star_for(spark, source_dir, warehouse_dir), Landing.read(spark, source_dir).polls())
+
+
 def weather_code_transitions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Visitors per place in the hour after the weather code changes."""
     landing = Landing.read(spark, source_dir)

@@ -329,3 +329,26 @@ def peak_hour_by_device(star) -> DataFrame:
         "device_name", F.col("hour").alias("peak_hour"), "visitors",
         F.when(F.col("_total") != 0, F.col("visitors") / F.col("_total")).alias("share_of_day"),
     )
+
+
+def event_impact_by_device(star, first_date: int = MONDAY_ID, last_date: int = TUESDAY_ID) -> DataFrame:
+    """Visitors of each place during an event, and what the same readings would bring at the usual level.
+
+    The usual level is the mean counter of the place, weekday and hour outside
+    the event. Readings without one are left out, so visitors and expected
+    cover the same readings, however often polls were made.
+    """
+    day = F.to_date(F.col("date_dim_id").cast("string"), "yyyyMMdd")
+    level = ["device_name", "weekday", "hour"]
+    facts = _with_device_name(star.facts, star).select(
+        "device_name", F.weekday(day).alias("weekday"), (F.col("time_dim_id") / 100).cast("int").alias("hour"),
+        "counter", F.col("date_dim_id").between(first_date, last_date).alias("in_event"),
+    )
+    during, outside = F.when(F.col("in_event"), F.col("counter")), F.when(~F.col("in_event"), F.col("counter"))
+    levels = facts.groupBy(*level).agg(
+        F.count(during).alias("n_readings"), F.sum(during).alias("visitors"), F.avg(outside).alias("usual")
+    ).where("n_readings > 0 and usual is not null")
+    return levels.groupBy("device_name").agg(
+        F.sum("n_readings").alias("n_readings"), F.sum("visitors").alias("visitors"),
+        F.sum(F.col("n_readings") * F.col("usual")).alias("expected"),
+    ).withColumn("impact", F.when(F.col("expected") != 0, F.col("visitors") / F.col("expected")))

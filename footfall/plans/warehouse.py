@@ -310,12 +310,21 @@ class Warehouse:
         self.write(days.join(self.read("d_date"), "date_dim_id", "left_anti"), "d_date", "append")
         self.calendar = calendar
 
+    def restore(self, name: str, copy: str, key: list[str]) -> None:
+        """Put back the rows of a stopped run's copy that the table lacks, then empty the copy."""
+        rows = self.read(copy)
+        if not rows.isEmpty():
+            self.write(rows.join(self.read(name).select(*key), key, "left_anti"), name, "append")
+            self.clear(copy)
+
     def revise_rejects(self, name: str, outcomes: DataFrame) -> None:
         """Give rejects that were tested again their new reason, and take out those without one.
 
         `outcomes` has poll_id, pos and new_reason of the tested records. The new
-        list is written in full before it replaces the old one.
+        list is written in full before it replaces the old one. If a run stops
+        on the way, the next one first puts back what is missing.
         """
+        self.restore(name, f"{name}_revised", ["poll_id", "pos"])
         tested = outcomes.select("poll_id", "pos", "new_reason", F.lit(True).alias("tested"))
         revised = (
             self.read(name).join(tested, ["poll_id", "pos"], "left")
