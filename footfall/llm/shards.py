@@ -11,7 +11,9 @@ range are sorted together, so that a source may be as large as it likes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import stored
@@ -20,6 +22,12 @@ from footfall.llm.storage import stored
 RANGE_ROWS = 20_000
 
 
+def _measures() -> dict[str, Column]:
+    """The size and checksum that a row's place is kept with."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return {"size": (F.octet_length(text) + F.lit(16)).cast("long"), "text_crc32": F.crc32(text)}
+
+
 def assign_shards(docs: DataFrame, shards: int = 40, seed: int = 0, mixed: str = "source") -> DataFrame:
     """Deal all rows of docs to `shards` shards whose row counts differ by one at most.
 
@@ -29,12 +37,12 @@ def assign_shards(docs: DataFrame, shards: int = 40, seed: int = 0, mixed: str =
     rows. Null is a value of its own. A null text has no bytes. The same rows
     and seed give the same shards, in whatever order the rows come.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    measures = _measures()
     rows = stored(
         docs.select(
-            "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+            "doc_id", *(value.alias(name) for name, value in measures.items()),
             F.when(F.col(mixed).isNull(), F.xxhash64(F.lit(seed))).otherwise(F.xxhash64(F.lit(seed), F.lit(1), mixed)).alias("stratum"),
-            F.xxhash64(F.lit(seed), "doc_id", F.crc32(text)).alias("shuffle"),
+            F.xxhash64(F.lit(seed), "doc_id", measures["text_crc32"]).alias("shuffle"),
         ),
         "shuffled",
     )
@@ -71,6 +79,18 @@ def assign_shards(docs: DataFrame, shards: int = 40, seed: int = 0, mixed: str =
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write docs as Parquet below path, a folder `shard=N` for each shard with its rows in slot order."""
-    placed = docs.drop("shard", "slot").join(assigned.select("doc_id", "shard", "slot"), "doc_id")
+    """Write docs as Parquet below path, a folder `shard=N` for each shard with its rows in slot order.
+
+    assigned is what `assign_shards` returned for docs. Every row is written
+    once, also one without a doc_id or with a repeated one. Columns of docs that
+    are named shard or slot are replaced by the row's place.
+    """
+    # Rows with one doc_id and text are told apart by counting them; which of their places each gets doesn't matter.
+    key = ["doc_id", "size", "text_crc32"]
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    rows = docs.select(F.struct(*columns).alias("doc"), "doc_id", *(value.alias(name) for name, value in _measures().items()))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
+    places = assigned.select(*key, "shard", "slot").withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy("shard", "slot")))
+    same = reduce(Column.__and__, (rows[c].eqNullSafe(places[c]) for c in [*key, "copy"]))
+    placed = rows.join(places, same).select("doc.*", "shard", "slot")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

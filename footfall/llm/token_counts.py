@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +61,10 @@ class TokenTotals:
         sums.write.mode("overwrite").parquet(f"{self.path}/batch={quote(batch, safe='')}")
 
     def totals(self) -> DataFrame:
-        """Documents and tokens for each key that has any, over all committed batches."""
-        stored = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        """Documents and tokens for each key that has any, over all committed batches; no rows before the first one."""
+        try:
+            stored = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            stored = self.spark.createDataFrame([], _SCHEMA)
         sums = stored.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         return sums.where("n_docs <> 0 or n_tokens <> 0")

@@ -81,3 +81,19 @@ def test_token_totals_follow_changes(spark, scratch):
         totals.commit("load/2", revised(counted.where("doc_id = 1"), recounted))
     totals.commit("load 3", removed(counted.where("doc_id = 4")))
     assert {tuple(r) for r in totals.totals().collect()} == {("a", "en", "v1", 1, 1), (None, "de", "v1", 1, 0), ("b", "en", "v1", 1, 4)}
+
+
+def test_every_row_is_written_once(spark, scratch):
+    rows = [(None, "a", "s", 1), (None, "b", "s", 2), (3, "c", "s", 3), (3, "c", "s", 4), (3, "d", "t", 5), (4, None, None, 6)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, number int")
+    write_shards(df, assign_shards(df, shards=2), f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert {tuple(r) for r in written.select(*df.columns).collect()} == set(rows)
+    assert written.count() == len(rows) == written.select("shard", "slot").distinct().count()
+
+
+def test_no_totals_before_the_first_batch(spark, scratch):
+    totals = TokenTotals(spark, f"{scratch}/totals")
+    assert totals.totals().collect() == []
+    totals.commit("empty", spark.createDataFrame([], "source string, lang string, tokenizer string, n_tokens long, sign int"))
+    assert totals.totals().collect() == []
