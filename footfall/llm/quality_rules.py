@@ -4,7 +4,8 @@ A rule rejects texts in which some share, such as that of symbols, exceeds a
 cutoff. Cutoffs aren't guessed: labelled documents that take no other part say
 how many good texts each would reject. A cutoff is allowed in a language only if
 an exact binomial test shows that its rate of false rejections there is below
-the limit. The tests of all rules, cutoffs and languages share one error
+its rule's equal part of the limit, so that all rules together stay below the
+limit. The tests of all rules, cutoffs and languages share one error
 probability (Bonferroni), so that with the stated confidence no chosen cutoff
 breaks the limit anywhere.
 
@@ -114,6 +115,7 @@ def choose_cutoffs(measured: DataFrame, false_rejections: float = FALSE_REJECTIO
     the safe cutoffs, the one with the largest share of bad texts rejected less
     GOOD_WEIGHT times the share of good ones is taken, and the laxest of equals. Where the labelled
     good texts are too few to show anything, there is no row and so no rule.
+    false_rejections limits the share of good texts that all rules together reject.
     """
     shares = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("share")) for rule in RULES)))
     rejected = F.col("share") > F.col("cutoff")
@@ -128,7 +130,7 @@ def choose_cutoffs(measured: DataFrame, false_rejections: float = FALSE_REJECTIO
     tests = counts.agg(F.count(F.lit(1))).scalar()
     gain = F.col("bad_rejected") / F.greatest("bad", F.lit(1)) - GOOD_WEIGHT * F.col("good_rejected") / F.greatest("good", F.lit(1))
     return (
-        counts.where(binomial_tail("good_rejected", "good", false_rejections) <= F.lit(error) / tests)
+        counts.where(binomial_tail("good_rejected", "good", false_rejections / len(RULES)) <= F.lit(error) / tests)
         .withColumn("gain", gain).where("gain > 0")
         .groupBy("stratum", "rule").agg(F.max(F.struct("gain", "cutoff")).getField("cutoff").alias("cutoff"))
     )

@@ -43,11 +43,11 @@ def test_rules_keep_good_texts(spark):
     """Made-up texts: symbol noise is labelled bad; French has too few labels for any rule."""
     rng = random.Random(2)
     say = lambda mark: " ".join(f"w{rng.randrange(10**6)}{mark}" for _ in range(40))
-    docs = [(i, say("###" if i % 5 == 0 else ""), "en") for i in range(3000)]
+    docs = [(i, say("###" if i % 5 == 0 else ""), "en") for i in range(6000)]
     docs += [(10_000, say("###"), "fr"), (10_001, say("###"), None), (10_002, None, "en"), (10_003, "short", "en")]
-    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(2800)] + [(10_000, 0), (77_777, 1), (2900, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(5800)] + [(10_000, 0), (77_777, 1), (5900, None)], "doc_id long, quality int")
     result = apply_quality_rules(spark.createDataFrame(docs, "doc_id long, text string, lang string"), labels)
     kept = {r.doc_id: r.kept for r in result.collect()}
-    assert kept == {i: i % 5 != 0 for i in range(3000)} | {10_000: True, 10_001: True, 10_002: False, 10_003: False}
+    assert kept == {i: i % 5 != 0 for i in range(6000)} | {10_000: True, 10_001: True, 10_002: False, 10_003: False}
     assert "Python" not in result._jdf.queryExecution().toString()
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string"), labels).count() == 0
