@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,27 +35,37 @@ NEWER = """
     2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 _newer = "".join("-".join(rf"\U{int(code, 16):08x}" for code in codes.split("-")) for codes in NEWER.split())
+# For texts with newer characters.
+_OLDER = rf"[\p{{L}}--[{_newer}]]", rf"[\p{{N}}--[{_newer}]]"
+# Four ranges that hold all newer characters and few common ones; most texts have none of these.
+_PERHAPS_NEWER = re.compile("[\u0558-\u0CDC\u208F-\u209F\uA7CE-\uAB6D\U00010000-\U0010FFFF]")
 
 
-def _word(letter: str, number: str) -> regex.Pattern:
+def _word(letter: str, number: str, space: str) -> str:
     """How byte-level vocabularies cut a text into words before merging."""
-    other = rf"[^\s{letter}{number}]"
-    return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?{other}+|\s+(?!\S)|\s+")
+    return (
+        rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+"
+        rf"|[{space}]+(?![^{space}])|[{space}]+"
+    )
 
 
-WORD = _word(r"\p{L}", r"\p{N}")
-# For texts with newer characters; it is slower.
-_OLDER_WORD = _word(rf"[\p{{L}}--[{_newer}]]", rf"[\p{{N}}--[{_newer}]]")
-# Four ranges that hold all newer characters and few common ones; most texts have none of these.
-_PERHAPS_NEWER = re.compile("[\u0558-\u0CDC\u208F-\u209F\uA7CE-\uAB6D\U00010000-\U0010FFFF]")
+def _listed(kind: str) -> str:
+    """All characters below U+10000 of a kind. The standard library's patterns lack kinds, but test such a list twice as fast."""
+    return "".join(regex.findall(kind, "".join(map(chr, range(1 << 16)))))
+
+
+WORD = re.compile(_word(_listed(r"\p{L}"), _listed(r"\p{N}"), _listed(r"\s")))
+_OLDER_WORD = regex.compile("(?V1)" + _word(*_OLDER, r"\s"))
 
 
 def split_words(text: str) -> list[str]:
     return (_OLDER_WORD if _PERHAPS_NEWER.search(text) else WORD).findall(text)
 
 
-# Encoded words that a Python worker remembers (some 100 MB); beyond it starts anew.
-KNOWN_WORDS = 500_000
+# Memory for encoded words that a Python worker remembers; beyond it, it starts anew.
+KNOWN_BYTES = 128 << 20
+# What an entry takes besides its characters and tokens.
+_ENTRY_BYTES = 190
 
 
 def byte_letters() -> dict[str, int]:
@@ -90,6 +101,7 @@ class BytePairCodec:
         self.letters = np.frombuffer(b"".join(contents), np.uint8)
         self.special_text = regex.compile("(" + "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
         self.edge = lru_cache(None)(self._edge)
         self.follows = lru_cache(1 << 20)(self._follows)
 
@@ -134,11 +146,12 @@ class BytePairCodec:
                 end -= lengths[token]
             yield word, tokens[::-1]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text as little-endian unsigned 32-bit integers."""
+    def _words(self, texts: list[str]) -> list[list[str]]:
+        """The words of each text; afterwards the tokens of all of them are known."""
         pieces, new = [], set()
-        if len(self.known) > KNOWN_WORDS:
+        if self.known_bytes > KNOWN_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         for text in texts:
             words = []
             for k, part in enumerate(self.special_text.split(text) if self.specials else [text]):
@@ -149,9 +162,19 @@ class BytePairCodec:
         new = {word.encode(): word for word in new if word not in known}
         for word, tokens in self.encode_words(word for word, text in new.items() if text not in self.specials):
             known[new[word]] = pack(f"<{len(tokens)}I", *tokens)
+            # Up to four bytes for each character, as for each token.
+            self.known_bytes += _ENTRY_BYTES + 4 * (len(word) + len(tokens))
         for text, token in self.specials.items():
             known[text] = pack("<I", token)
-        return [b"".join(map(known.__getitem__, words)) for words in pieces]
+        return pieces
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The token ids of each text as little-endian unsigned 32-bit integers."""
+        return [b"".join(map(self.known.__getitem__, words)) for words in self._words(texts)]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        return [sum(map(len, map(self.known.__getitem__, words))) // 4 for words in self._words(texts)]
 
     def decode(self, tokens: bytes) -> str:
         """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -183,6 +206,31 @@ def _encode(batches: Iterator[pa.RecordBatch], definition: str, decode: bool) ->
             yield pa.RecordBatch.from_pydict(columns)
 
 
+def _count(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
+    codec = _codec(definition)
+    for batch in batches:
+        text, counts = batch.column("text").cast(pa.large_string()).fill_null(""), []
+        for texts in grouped_texts(text):
+            counts += codec.count(text[texts.first : texts.first + texts.rows].to_pylist())
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(counts, pa.int64())], names=["doc", "n_tokens"])
+
+
+def count_text_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """The number of tokens of every text, without the tokens: doc (the row's other columns, as a struct) and n_tokens.
+
+    docs needs another column than text. A null or empty text has no tokens.
+    """
+    definition = _shared_file(docs, tokenizer)
+    split = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("doc"), "text")
+    schema = T.StructType([split.schema["doc"], T.StructField("n_tokens", T.LongType())])
+    return split.mapInArrow(lambda batches: _count(batches, definition.value), schema)
+
+
+def _shared_file(docs: DataFrame, path: str) -> Broadcast:
+    with open(path, encoding="utf-8") as file:
+        return docs.sparkSession.sparkContext.broadcast(file.read())
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """Encode every text with the byte-level BPE vocabulary file at `tokenizer` (a path on the driver).
 
@@ -191,8 +239,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, decode: bool = False) -> DataF
     the text that the tokens give back. Strings of special tokens become these
     tokens. A null or empty text has no tokens and decodes to an empty text.
     """
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    definition = _shared_file(docs, tokenizer)
     encoded = docs.select(F.struct("*").alias("doc"))
     schema = T.StructType([encoded.schema["doc"], T.StructField("n_tokens", T.LongType()), T.StructField("tokens", T.BinaryType())])
     if decode:

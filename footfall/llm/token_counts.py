@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.bpe import encode_texts
+from footfall.llm.bpe import count_text_tokens
 
 KEYS = ["source", "lang", "tokenizer"]
 _SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -23,7 +23,7 @@ _SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_tokens l
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, tokenizer: str) -> DataFrame:
     """doc_id, source, lang, tokenizer (the given version name) and n_tokens of each document."""
-    counted = encode_texts(docs.select("doc_id", "source", "lang", "text"), tokenizer_file)
+    counted = count_text_tokens(docs.select("doc_id", "source", "lang", "text"), tokenizer_file)
     return counted.select("doc.doc_id", "doc.source", "doc.lang", F.lit(tokenizer).alias("tokenizer"), "n_tokens")
 
 

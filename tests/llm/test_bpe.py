@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from footfall.llm.bpe import BytePairCodec, encode_texts
+from footfall.llm.bpe import BytePairCodec, count_text_tokens, encode_texts
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -57,6 +57,18 @@ def test_table(spark, library):
     expected = [(i, extra, len(library.encode(t or "", add_special_tokens=False).ids), t or "") for i, t, extra in rows]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
     assert encode_texts(df.where("false"), VOCABULARY).count() == 0
+    counts = [(r.doc.doc_id, r.doc.tokens, r.n_tokens) for r in count_text_tokens(df, VOCABULARY).collect()]
+    assert sorted(counts, key=repr) == sorted(((i, extra, n) for i, extra, n, _ in expected), key=repr)
+    assert count_text_tokens(df.where("false"), VOCABULARY).count() == 0
+
+
+def test_forgotten_words_are_encoded_anew(library, monkeypatch):
+    monkeypatch.setattr("footfall.llm.bpe.KNOWN_BYTES", 1000)
+    with open(VOCABULARY, encoding="utf-8") as file:
+        codec = BytePairCodec(file.read())
+    for k in range(50):
+        check(codec, library, f"some words, one{k} of them new<|endoftext|>")
+        assert len(codec.known) < 20
 
 
 def test_every_character_alone_and_before_a_contraction(codec, library):
