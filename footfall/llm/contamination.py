@@ -15,10 +15,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,34 +30,81 @@ WINDOW = 13
 PASS_BYTES = 16 << 20
 
 
+class _Benchmark:
+    """The words of all items. A worker holds them as arrays, up to twenty times the size of their text."""
+
+    def __init__(self, items: list[tuple[str, str]]):
+        texts = [text.encode() for _, text in items]
+        offsets = np.append(0, np.cumsum([len(text) for text in texts], dtype=np.int64))
+        self.ids = [item for item, _ in items]
+        self.texts = lower_ascii(Texts(0, np.frombuffer(b"".join(texts), np.uint8), offsets))
+        self.words = find_words(self.texts, ALPHANUMERIC)
+        self.names = hash_words(self.texts, self.words)
+
+
 class _WindowSearch:
-    """Finds all given windows, which have one length."""
-
-    def __init__(self, length: int, windows: dict[bytes, tuple[np.ndarray, set[str]]]):
-        self.length, self.block = length, min(2, length)
-        self.farthest = length - self.block + 1
-        self.jumps: dict[int, int] = {}
-        self.ending: dict[int, dict[bytes, set[str]]] = defaultdict(dict)
-        for text, (names, items) in windows.items():
-            blocks = self.blocks(names).tolist()
-            for end in range(self.block - 1, length):
-                self.jumps[blocks[end]] = min(self.jumps.get(blocks[end], self.farthest), length - 1 - end)
-            self.ending[blocks[-1]][text] = items
+    """Finds all windows of one length, those of the given items."""
+
+    def __init__(self, benchmark: _Benchmark, length: int, items: np.ndarray):
+        self.benchmark, self.length, self.block = benchmark, length, min(2, length)
+        begins, counts = benchmark.words.rows[items], benchmark.words.counts()[items]
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(begins, counts) + place
+        # How far the search may jump after a block: to where the first window that holds the block would end. Blocks share
+        # entries by chance; the shortest jump counts.
+        farthest = length - self.block + 1
+        self.jumps = np.full(1 << max(16, 3 + len(at).bit_length()), farthest, np.min_scalar_type(farthest))
+        blocks, whole = self.blocks(benchmark.names), place >= self.block - 1
+        np.minimum.at(self.jumps, self.entries(blocks[at[whole]]), np.maximum(length - 1 - place[whole], 0).astype(self.jumps.dtype))
+        # Windows in the order of their last block, then of all their words.
+        ends = place >= length - 1
+        first = at[ends] - length + 1
+        keys = self.keys(benchmark.names, blocks, first)
+        order = np.argsort(keys)
+        self.ending, self.first, self.items = keys[order], first[order], np.repeat(items, counts)[ends][order]
+        self.shown: dict[int, dict[bytes, set[str]]] = {}
 
     def blocks(self, names: np.ndarray) -> np.ndarray:
         """At each word, a name for it and, in longer windows, the word before it."""
-        return names if self.block == 1 else np.append(np.uint64(0), pair_hash(names[:-1], names[1:]))
+        return names if self.block == 1 or not len(names) else np.append(np.uint64(0), pair_hash(names[:-1], names[1:]))
+
+    def entries(self, blocks: np.ndarray) -> np.ndarray:
+        return blocks & np.uint64(len(self.jumps) - 1)
+
+    def keys(self, names: np.ndarray, blocks: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """A number for each window: half of it names the last block, half all words."""
+        whole = names[first]
+        for k in range(1, self.length):
+            whole = pair_hash(whole, names[first + k])
+        half = np.uint64(32)
+        return blocks[first + self.length - 1] >> half << half | whole >> half
 
     def find(self, texts: Texts, words: Words, names: np.ndarray) -> Iterator[tuple[int, set[str]]]:
         """The first word of each occurrence, and the items that it shows. Occurrences may run over the end of a row."""
-        blocks, jump, at = self.blocks(names).tolist(), self.jumps.get, self.length - 1
-        while at < len(blocks):
-            step = jump(blocks[at], self.farthest)
-            if not step:
-                first, step = at - self.length + 1, 1
-                if items := self.ending[blocks[at]].get(_window_text(texts, words, first, self.length)):
-                    yield first, items
-            at += step
+        blocks = self.blocks(names)
+        jumps, at, ends = self.jumps[self.entries(blocks)].tolist(), self.length - 1, []
+        while at < len(jumps):
+            if step := jumps[at]:
+                at += step
+            else:
+                ends.append(at)
+                at += 1
+        first = np.array(ends, np.int64) - self.length + 1
+        keys = self.keys(names, blocks, first)
+        like = np.searchsorted(self.ending, keys)
+        known = self.ending[np.minimum(like, len(self.ending) - 1)] == keys
+        for start, window in zip(first[known].tolist(), like[known].tolist()):
+            if items := self.items_by_text(window).get(_window_text(texts, words, start, self.length)):
+                yield start, items
+
+    def items_by_text(self, window: int) -> dict[bytes, set[str]]:
+        """The texts of the windows with the key of this one, their first, and the items that have each."""
+        if window not in self.shown:
+            found = self.shown[window] = defaultdict(set)
+            for k in range(window, int(np.searchsorted(self.ending, self.ending[window], side="right"))):
+                text = _window_text(self.benchmark.texts, self.benchmark.words, int(self.first[k]), self.length)
+                found[text].add(self.benchmark.ids[self.items[k]])
+        return self.shown[window]
 
 
 def _window_text(texts: Texts, words: Words, first: int, length: int) -> bytes:
@@ -65,23 +114,15 @@ def _window_text(texts: Texts, words: Words, first: int, length: int) -> bytes:
     )
 
 
-def _searches(items: list[tuple[str, str]], window: int) -> list[_WindowSearch]:
-    """One search for each window length: `window`, and the lengths of shorter items."""
-    by_length: dict[int, dict] = defaultdict(dict)
-    for texts in grouped_texts(pa.array([text for _, text in items], pa.string())):
-        texts = lower_ascii(texts)
-        words = find_words(texts, ALPHANUMERIC)
-        names = hash_words(texts, words)
-        for row in range(texts.rows):
-            begin, end = int(words.rows[row]), int(words.rows[row + 1])
-            length = min(window, end - begin)
-            for first in range(begin, end - length + 1) if length else ():
-                text = _window_text(texts, words, first, length)
-                by_length[length].setdefault(text, (names[first : first + length], set()))[1].add(items[texts.first + row][0])
-    return [_WindowSearch(length, windows) for length, windows in by_length.items()]
+@lru_cache(1)
+def _searches(items: Broadcast, window: int) -> list[_WindowSearch]:
+    """One search for each window length: `window`, and the lengths of shorter items. A worker keeps them between tasks."""
+    benchmark = _Benchmark(items.value)
+    lengths = np.minimum(benchmark.words.counts(), window)
+    return [_WindowSearch(benchmark, length, np.flatnonzero(lengths == length)) for length in np.unique(lengths[lengths > 0]).tolist()]
 
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[tuple[str, str]], window: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], items: Broadcast, window: int) -> Iterator[pa.RecordBatch]:
     searches = _searches(items, window)
     for batch in batches:
         doc, known_spans, known_items = (batch.column(name) for name in ("doc", "spans", "items"))
@@ -153,7 +194,7 @@ def find_benchmark_passages(
         # At most about pass_bytes of text: the items of one pass.
         part = [tuple(row) for row in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()]
         shared = docs.sparkSession.sparkContext.broadcast(part)
-        found = found.mapInArrow(lambda batches, shared=shared: _search(batches, shared.value, window), schema)
+        found = found.mapInArrow(lambda batches, shared=shared: _search(batches, shared, window), schema)
     return found
 
 
