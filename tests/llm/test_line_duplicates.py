@@ -36,9 +36,9 @@ def test_equals_comparison_of_all_pairs(spark):
             own.append(" ".join(line))
         docs.append((doc_id, "\n".join(own)))
     df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
-    for percent in (80, 60):
-        found = find_repeated_lines(df, percent)
-        assert {tuple(r) for r in found.collect()} == found_directly(docs, percent, 5)
+    for percent, min_words in ((80, 1), (80, 5), (60, 5)):
+        found = find_repeated_lines(df, percent, min_words)
+        assert {tuple(r) for r in found.collect()} == found_directly(docs, percent, min_words)
         assert "Python" not in found._jdf.queryExecution().toString()
 
 
@@ -61,7 +61,7 @@ def test_dropped_lines(spark):
     rows = [(1, "a b c d e\nshort", "x"), (2, "new words come first here\na b c d e\nshort", "y"), (3, "a b c d e", "z"),
             (4, None, "n"), (None, "a b c d e", "o"), (5, "", "p")]
     df = spark.createDataFrame(rows, "doc_id long, text string, line_nos string")
-    kept = sorted(map(tuple, drop_repeated_lines(df).collect()), key=lambda r: r[2])
-    assert kept == [(4, None, "n"), (None, "a b c d e", "o"), (5, "", "p"), (1, "a b c d e\nshort", "x"),
-                    (2, "new words come first here\nshort", "y")]
+    for min_words, second in ((1, "new words come first here"), (5, "new words come first here\nshort")):
+        kept = sorted(map(tuple, drop_repeated_lines(df, min_words=min_words).collect()), key=lambda r: r[2])
+        assert kept == [(4, None, "n"), (None, "a b c d e", "o"), (5, "", "p"), (1, "a b c d e\nshort", "x"), (2, second, "y")]
     assert drop_repeated_lines(df.where("false")).count() == 0
