@@ -1,5 +1,7 @@
 """Weather tagging, the archives over several batches, and the table counts of a refresh."""
 
+import glob
+
 from pyspark.sql import functions as F
 
 from footfall.operators.readings import ENRICHED_COLUMNS, enrich_readings
@@ -78,3 +80,10 @@ def test_refresh_returns_the_size_of_every_table(spark, scratch):
         "fact_footfall": len(golden.EXPECTED_FACTS), "reading_history": len(golden.EXPECTED_HISTORY_ORDER),
         "d_date": 731, "d_time": 1440, "d_device": len(golden.DEVICES),
     }
+
+
+def test_archive_files_are_compressed(spark, scratch):
+    landing, path = golden.golden_landing(spark), f"{scratch}/raw"
+    archive_raw_csv(spark, landing.records(), landing.polls(), path)
+    files = glob.glob(f"{path}/poll_date=*/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)
