@@ -1,6 +1,7 @@
 """Weather tagging, the archives over several batches, and the table counts of a refresh."""
 
 import glob
+import re
 
 from pyspark.sql import functions as F
 
@@ -87,3 +88,10 @@ def test_archive_files_are_compressed(spark, scratch):
     archive_raw_csv(spark, landing.records(), landing.polls(), path)
     files = glob.glob(f"{path}/poll_date=*/part-*")
     assert files and all(f.endswith(".csv.gz") for f in files)
+
+
+def test_records_are_shuffled_once_for_their_polls_weather(spark):
+    plan = enrich_readings(golden.golden_landing(spark))._jdf.queryExecution().executedPlan().toString()
+    # Copies go where the join by poll needs them; a shuffle by all columns would come on top.
+    assert "hashpartitioning(poll_id" in plan
+    assert not re.search(r"hashpartitioning\(poll_id#\d+L, pos#", plan)
