@@ -8,14 +8,15 @@ executors.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.plans.reports import _with_calendar, _with_device_name, _with_temperature
+from footfall.session import checkpoint_dir
 
 
 def temperature_visitor_correlation(star) -> DataFrame:
@@ -122,6 +123,21 @@ def _hourly_training_rows(star) -> DataFrame:
     )
 
 
+def _train_forecast(rows: DataFrame, seed: int) -> PipelineModel:
+    """Boosted trees for hourly visitors.
+
+    The device is one categorical feature, which the trees split into groups of
+    names. A column for each name would make every training row as wide as the
+    register is long.
+    """
+    device_idx = StringIndexer(inputCol="device_name", outputCol="device_idx", handleInvalid="keep").fit(rows)
+    assembler = VectorAssembler(inputCols=["device_idx", *FORECAST_FEATURES], outputCol="features")
+    # Each name needs a bin, and so do names not seen in training.
+    bins = max(32, len(device_idx.labels) + 1)
+    gbt = GBTRegressor(featuresCol="features", labelCol="visitors", maxIter=20, maxDepth=5, maxBins=bins, seed=seed)
+    return Pipeline(stages=[device_idx, assembler, gbt]).fit(rows)
+
+
 def visitor_forecast(star, horizon_days: int = 7, seed: int = 7) -> DataFrame:
     """Visitors per device name and hour for the days after the last loaded day.
 
@@ -132,11 +148,10 @@ def visitor_forecast(star, horizon_days: int = 7, seed: int = 7) -> DataFrame:
     those of all names. Every name that has facts gets all 24 hours.
     """
     rows = _hourly_training_rows(star)
-    device_idx = StringIndexer(inputCol="device_name", outputCol="device_idx", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["device_idx"], outputCols=["device_vec"])
-    assembler = VectorAssembler(inputCols=["device_vec", *FORECAST_FEATURES], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="visitors", maxIter=20, maxDepth=5, seed=seed)
-    model = Pipeline(stages=[device_idx, onehot, assembler, gbt]).fit(rows)
+    checkpoint_dir(rows.sparkSession)
+    # Training and the recent weather read these rows many times.
+    rows = rows.checkpoint()
+    model = _train_forecast(rows, seed)
 
     last = rows.agg(F.max("date_dim_id")).head()[0]
     if last is None:

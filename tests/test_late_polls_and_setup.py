@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall import jobs, schemas
 from footfall.functions.numbers import integer_value, number_value
 from footfall.operators.dimensions import build_date_dimension
-from footfall.plans.models import visitor_forecast, weather_effect_regression
+from footfall.plans.models import FORECAST_FEATURES, _train_forecast, visitor_forecast, weather_effect_regression
 from footfall.sources.jdbc import quarter_ranges
 from footfall.streaming.lag_alerts import read_lag_alerts, start_lag_alerts
 from footfall.streaming.poll_health import read_poll_health, start_poll_health
@@ -67,6 +67,17 @@ def test_every_place_is_forecast_and_equal_temperatures_have_no_slope(spark):
     assert {tuple(r) for r in weather_effect_regression(star).collect()} == {("A", 10, None, None), ("B", 3, None, None)}
 
 
+def test_forecast_rows_do_not_widen_with_the_number_of_places(spark):
+    # Made-up hours of 40 places, each with its own level.
+    rows = spark.createDataFrame(
+        [(f"place {n}", 20240601 + d, 9, float(n), 6, 6, 1, 20.0, 1.0, 3) for n in range(40) for d in range(3)],
+        "device_name string, date_dim_id int, hour int, visitors double, day_of_week int, month_actual int, weekend_indr int, "
+        "temperature double, wind_speed double, weather_code int")
+    model = _train_forecast(rows, seed=7)
+    assert model.stages[-1].numFeatures == 1 + len(FORECAST_FEATURES)
+    assert all(abs(r.prediction - r.visitors) < 2 for r in model.transform(rows).collect())
+
+
 def test_stored_warehouse_gives_the_same_reports(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     jobs.load_warehouse(spark, folder, f"{scratch}/wh")
