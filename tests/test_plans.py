@@ -2,12 +2,15 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from footfall.operators import readings
 from footfall.plans import reports
 from footfall.plans.star import DerivedStar, StoredStar
-from footfall.plans.warehouse import Warehouse
+from footfall.plans.warehouse import Warehouse, batches_in_arrival_order
+from footfall.sources.landing import Landing
 from tests import golden
 
 
@@ -64,3 +67,29 @@ def test_day_report_on_landed_polls_keeps_no_readings(spark, scratch):
     # The records are not shuffled before the polls of the day are picked.
     records = plan[plan.rindex("Exchange hashpartitioning(poll_id", 0, plan.index("sensor_records.parquet")):]
     assert "BroadcastHashJoin" in records.split("sensor_records.parquet")[0]
+
+
+def test_the_record_check_is_short_enough_to_be_compiled(spark, scratch):
+    golden.write_golden_landing(spark, scratch)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            readings.outcome_columns(readings.check_readings(Landing.read(spark, scratch))).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
+def test_batches_read_only_their_range_of_polls(spark, scratch):
+    golden.write_golden_landing(spark, scratch)
+    landing = Landing.read(spark, scratch)
+    batches = batches_in_arrival_order(landing, 2)
+    for batch in batches:
+        scan = [line for line in _plan(batch.sensor_records).splitlines() if "FileScan" in line and "sensor_records" in line][0]
+        assert "GreaterThanOrEqual(poll_id," in scan
+    polls = {r.poll_id for r in landing.polls().select("poll_id").collect()}
+    delivered = landing.sensor_records.where(landing.sensor_records.poll_id.isin(list(polls))).count()
+    assert sum(batch.sensor_records.count() for batch in batches) == delivered
