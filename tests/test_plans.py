@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from footfall.operators import readings
+from footfall.operators import readings, star as star_operators
 from footfall.plans import reports
 from footfall.plans.star import DerivedStar, StoredStar
 from footfall.plans.warehouse import Warehouse, batches_in_arrival_order
@@ -93,3 +93,16 @@ def test_batches_read_only_their_range_of_polls(spark, scratch):
     polls = {r.poll_id for r in landing.polls().select("poll_id").collect()}
     delivered = landing.sensor_records.where(landing.sensor_records.poll_id.isin(list(polls))).count()
     assert sum(batch.sensor_records.count() for batch in batches) == delivered
+
+
+def test_numbering_the_history_keeps_polls_not_readings(stored, scratch):
+    # The rows as staging holds them, in the order of a stored history.
+    history = stored.history
+    history.withColumn("landed_at", history.polled_at).write.parquet(f"{scratch}/staged")
+    staged = stored.spark.read.parquet(f"{scratch}/staged")
+    numbered = star_operators.new_history(staged, history.limit(0), 10)
+    kept = [line for line in _plan(numbered).splitlines() if "ExistingRDD" in line]
+    assert kept and not any("nodeid" in line for line in kept)
+    order = [(r.id, r.poll_id, r.pos) for r in numbered.orderBy("id").collect()]
+    expected = staged.orderBy("landed_at", "poll_id", "pos").collect()
+    assert order == [(11 + i, r.poll_id, r.pos) for i, r in enumerate(expected)]
