@@ -88,7 +88,9 @@ def device_profile_clustering(star, k: int = 4, seed: int = 7) -> DataFrame:
     Returns device_name, cluster and the hour of day in which the cluster's
     share of visitors peaks, so that a cluster reads as e.g. "morning commuters".
     """
-    profiles = hourly_profiles(star)
+    checkpoint_dir(star.spark)
+    # One row for each name; counting, training and the result all read them.
+    profiles = hourly_profiles(star).checkpoint()
     features = VectorAssembler(inputCols=[f"h{i:02d}" for i in range(24)], outputCol="features").transform(profiles)
     n = features.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)

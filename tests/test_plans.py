@@ -7,7 +7,7 @@ import re
 import pytest
 
 from footfall.operators import readings, star as star_operators
-from footfall.plans import reports
+from footfall.plans import models, reports
 from footfall.plans.star import DerivedStar, StoredStar
 from footfall.plans.warehouse import Warehouse, batches_in_arrival_order
 from footfall.sources.landing import Landing
@@ -106,3 +106,7 @@ def test_numbering_the_history_keeps_polls_not_readings(stored, scratch):
     order = [(r.id, r.poll_id, r.pos) for r in numbered.orderBy("id").collect()]
     expected = staged.orderBy("landed_at", "poll_id", "pos").collect()
     assert order == [(11 + i, r.poll_id, r.pos) for i, r in enumerate(expected)]
+
+
+def test_clustering_computes_the_profiles_once(stored):
+    assert "FileScan" not in _plan(models.device_profile_clustering(stored, k=2))
