@@ -132,3 +132,14 @@ def test_init_replaces_an_earlier_warehouse(spark, scratch):
     assert wh.facts().count() == 0 and wh.history().count() == 0
     wh.load(landing)
     _assert_warehouse_matches(wh)
+
+
+def test_rejects_left_in_staging_by_a_stopped_load_are_kept(spark, scratch):
+    landing = golden.golden_landing(spark)
+    wh = Warehouse(spark, scratch)
+    wh.init(landing.device_register)
+    wh.stage(landing)
+    # As if the load had stopped before it copied the rejects to their table.
+    wh.clear("staging_rejects")
+    wh.stage(landing.restrict(landing.polls().limit(0)))
+    assert rows(wh.rejects("staging_rejects")) == sorted(golden.EXPECTED_STAGING_REJECTS, key=repr)
