@@ -108,5 +108,11 @@ def test_numbering_the_history_keeps_polls_not_readings(stored, scratch):
     assert order == [(11 + i, r.poll_id, r.pos) for i, r in enumerate(expected)]
 
 
+def test_numbering_the_history_deals_readings_by_ranges_of_polls(stored):
+    history = stored.history
+    plan = _plan(star_operators.new_history(history.withColumn("landed_at", history.polled_at), history.limit(0), 0))
+    assert "rangepartitioning(poll_id" in plan
+
+
 def test_clustering_computes_the_profiles_once(stored):
     assert "FileScan" not in _plan(models.device_profile_clustering(stored, k=2))
