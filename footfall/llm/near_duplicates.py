@@ -6,12 +6,15 @@ permutations do. Bands of values bring similar documents into buckets. In a
 bucket, each document is first compared with the first and the last one only,
 which links most large groups. Where a bucket's documents are still in several
 groups, more and more of them are compared with those of other groups, until it
-is one group or no pair is left. Every link is confirmed on the full sets.
+is one group or no pair is left. Parities of the sets rule out nearly all pairs
+that are too different before these become rows, so documents that only resemble
+a large group don't multiply with it. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from footfall.llm.words import ROW_BITS, SPACED, find_words, grouped_texts, hash
 BAND_VALUES = 6
 BANDS = 42
 _PERMUTATIONS = BANDS * BAND_VALUES // 2
+# For each of 1,024 groups of shingles by hash, whether a set has an odd number of them, as 16 numbers of 64 bits.
+_PARITIES = [f"parity{k}" for k in range(16)]
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 31, _PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, _PERMUTATIONS, dtype=np.uint32)
@@ -94,9 +99,18 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             sets = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(begins) - 1, [None, pa.py_buffer((begins * 8).astype(np.int64)), pa.py_buffer(shingles)]
             )
+            sizes = np.diff(begins)
+            filled = np.flatnonzero(sizes)
+            parities = np.zeros((len(_PARITIES), len(sizes)), np.uint64)
+            if len(filled):
+                bits = np.uint64(1) << (shingles & np.uint64(63))
+                places = shingles >> np.uint64(6) & np.uint64(len(_PARITIES) - 1)
+                for k in range(len(_PARITIES)):
+                    parities[k, filled] = np.bitwise_xor.reduceat(np.where(places == k, bits, np.uint64(0)), begins[:-1][filled])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, len(begins) - 1), pa.array(np.diff(begins)), sets.cast(pa.binary())],
-                names=["doc_id", "size", "shingles"],
+                [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in parities),
+                 sets.cast(pa.binary())],
+                names=["doc_id", "size", *_PARITIES, "shingles"],
             )
 
 
@@ -111,16 +125,25 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _outline(sets: DataFrame, side: str) -> DataFrame:
+    """The columns that `_may_be_similar` needs, named for one side of a pair."""
+    return sets.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("size", *_PARITIES)))
+
+
+def _may_be_similar(percent: int) -> str:
+    """A condition on the outlines of a and b that all similar sets meet and few others."""
+    # Each shingle that only one set has changes one parity at most.
+    different = " + ".join(f"bit_count({p}_a ^ {p}_b)" for p in _PARITIES)
+    return (
+        f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+        f" and {100 + percent} * ({different}) <= {100 - percent} * (size_a + size_b)"
+    )
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar."""
-    sizes = sets.select("doc_id", "size")
-    # Sets whose sizes differ too much can't be similar; they go before any set is moved.
-    likely = (
-        pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-        .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
-    )
     return (
-        likely.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
         .mapInArrow(lambda batches: _similar(batches, percent), pairs.schema)
     )
@@ -151,10 +174,11 @@ def _join_rest(rest: DataFrame, components: DataFrame, sets: DataFrame, percent:
         # A number from 0 to 1 for each document decides when its turn comes.
         turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
         some = rest.where((F.col("component") != F.col("main")) & (turn * F.col("others") < chosen))
+        some = some.select("band", F.col("doc_id").alias("a"), F.col("component").alias("its")).join(_outline(sets, "a"), "a")
+        others = rest.select("band", F.col("doc_id").alias("b"), "component").join(_outline(sets, "b"), "b")
         pairs = (
-            some.select("band", F.col("doc_id").alias("one"), F.col("component").alias("its"))
-            .join(rest.select("band", "doc_id", "component"), "band").where("component <> its")
-            .select(F.least("doc_id", "one").alias("a"), F.greatest("doc_id", "one").alias("b")).distinct()
+            some.join(others, "band").where("component <> its").where(_may_be_similar(percent))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
         links = _links(stored(pairs, "pairs"), sets, percent)
         components = connected_components(components.toDF("a", "b").union(links))
@@ -210,11 +234,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = stored(
         docs.join(paired.hint("merge"), "doc_id").mapInArrow(
             lambda batches: _sets(batches, shingle_words),
-            T.StructType().add("doc_id", id_field).add("size", long).add("shingles", T.BinaryType()),
+            reduce(lambda fields, name: fields.add(name, long), ["size", *_PARITIES], T.StructType().add("doc_id", id_field))
+            .add("shingles", T.BinaryType()),
         ).dropDuplicates(["doc_id"]),
         "shingles",
     )
-    components = connected_components(_links(pairs, sets, percent))
+    # Pairs that are too different go before any set is moved.
+    likely = pairs.join(_outline(sets, "a"), "a").join(_outline(sets, "b"), "b").where(_may_be_similar(percent)).select("a", "b")
+    components = connected_components(_links(likely, sets, percent))
     # The first and the last one of each bucket have met all others.
     rest = buckets.join(ends.where("n > 3"), "band").where("doc_id <> low and doc_id <> high")
     components = _join_rest(rest, components, sets, percent).select(F.col("id").alias("class_id"), "component")

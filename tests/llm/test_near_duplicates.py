@@ -3,6 +3,7 @@
 import random
 import re
 
+from footfall.llm import near_duplicates
 from footfall.llm.near_duplicates import group_near_duplicates
 
 
@@ -72,6 +73,26 @@ def test_links_in_the_middle_of_a_large_family(spark):
     assert found == {doc_id: top(doc_id) for doc_id in range(len(docs))}
 
 
+def test_texts_that_only_resemble_each_other_are_not_paired(spark, monkeypatch):
+    """Every two texts have 71 % in common, except one that nearly equals another (made up for the test)."""
+    def words(doc_id, own):
+        return [f"common{k}" for k in range(300)] + [f"own{doc_id}x{k}" for k in range(own)]
+
+    docs = [(doc_id, " ".join(words(doc_id, 60))) for doc_id in range(300)]
+    docs.append((300, " ".join(words(150, 50))))
+    compared, links = [], near_duplicates._links
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return links(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(df, 1).collect()}
+    assert found == {doc_id: doc_id for doc_id in range(300)} | {300: 150}
+    assert 0 < sum(compared) < len(docs)
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "same text here"), (4, "same text here"), (4, "same text here")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in group_near_duplicates(df).collect())
